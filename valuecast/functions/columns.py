@@ -66,8 +66,6 @@ def uniform_int(seed: int, name: str, row_id: str | Column, low: int, high: int)
 
 def day_start(ts: str | Column) -> Column:
     """Start of the half-open day window [d, d+1) holding ``ts``, as timestamp_ntz."""
-    return F.to_timestamp_ntz(F.date_format(F.to_date(col(ts)), "yyyy-MM-dd"))
+    return F.to_date(col(ts)).cast("timestamp_ntz")
 
 
-def date_to_ntz(d: str | Column) -> Column:
-    return F.to_timestamp_ntz(F.date_format(col(d), "yyyy-MM-dd"))
