@@ -49,6 +49,12 @@ def join_customer_behavior(customers: DataFrame, behavior: DataFrame, key: str =
     return matched.unionByName(unmatched).select(*JOINED_COLUMNS)
 
 
+def pair_customer_behavior(customers: DataFrame, behavior: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Only the matched pairs of :func:`join_customer_behavior`: each snapshot with its customer rows."""
+    c, b = _renamed(customers, behavior)
+    return c.join(b, on=key, how="inner").select(*JOINED_COLUMNS)
+
+
 def derive_customer_features(joined: DataFrame) -> DataFrame:
     """Round income and add the five recency and frequency features.
 
