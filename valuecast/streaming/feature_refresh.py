@@ -28,34 +28,44 @@ from valuecast.plans.features import FEATURE_VIEW_COLUMNS
 from valuecast.sources.tables import SCHEMAS
 from valuecast.sources.workspace import Workspace
 
-BUCKETS = 64
+# Customers per bucket of the refreshed table, and the most buckets it may have.
+CUSTOMERS_PER_BUCKET = 200_000
+MAX_BUCKETS = 4096
 REFRESH_INTERVAL = "60 minutes"
 
 
-def bucket_of(key: str = "customer_id", buckets: int = BUCKETS):
+def bucket_of(key: str = "customer_id", buckets: int = 1):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 class FeatureRefresh:
     """State and per-batch logic of the streaming feature refresh."""
 
-    def __init__(self, spark: SparkSession, ws: Workspace, customers: DataFrame, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, ws: Workspace, customers: DataFrame):
         self.spark = spark
         self.ws = ws
         self.customers = customers
-        self.buckets = buckets
+        self.buckets = 1
         self.table = ws.table_path("customer_feature_view_live")
+        self.meta = ws.table_path("customer_feature_view_live_meta")
         self.log = ws.table_path("behavior_stream_log")
         self.checkpoint = ws.path("_streams", "feature_refresh")
 
     def initialise(self) -> None:
-        """First run only: every customer with NULL behaviour columns."""
-        if self.ws.exists(self.table):
+        """First run: every customer with NULL behaviour columns, in buckets sized to the customer count.
+
+        Later runs reuse the stored bucket count, which must not change for the life of the table.
+        """
+        if self.ws.exists(self.meta):
+            self.buckets = self.spark.read.parquet(self.meta).first()["buckets"]
             return
+        n = self.customers.select("customer_id").distinct().count()
+        self.buckets = max(1, min(MAX_BUCKETS, -(-n // CUSTOMERS_PER_BUCKET)))
         empty = self.spark.createDataFrame([], ", ".join(
             f"{c} {t.simpleString()}" for c, t in SCHEMAS["purchase_behavior"].items() if c in BEHAVIOR_COLUMNS))
         rows = customer_feature_rows(self.customers, empty).select(*FEATURE_VIEW_COLUMNS)
-        rows.withColumn("bucket", bucket_of(buckets=self.buckets)).write.partitionBy("bucket").parquet(self.table)
+        rows.withColumn("bucket", bucket_of(buckets=self.buckets)).write.mode("overwrite").partitionBy("bucket").parquet(self.table)
+        self.spark.createDataFrame([(self.buckets,)], "buckets int").write.parquet(self.meta)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -87,6 +97,30 @@ class FeatureRefresh:
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.table).select(*FEATURE_VIEW_COLUMNS)
 
+    def stop_after(self, source: DataFrame, batches: int) -> None:
+        """Process at most ``batches`` micro-batches, then stop (used to test restarts)."""
+        self.ws.checkpoint_dir()
+        self.initialise()
+        done = []
+
+        def limited(batch, batch_id):
+            if len(done) < batches:
+                self.process_batch(batch, batch_id)
+                done.append(batch_id)
+            else:
+                raise _Stop()
+
+        query = (source.writeStream.foreachBatch(limited).option("checkpointLocation", self.checkpoint)
+                 .trigger(availableNow=True).start())
+        try:
+            query.awaitTermination()
+        except Exception:
+            pass
+
+
+class _Stop(Exception):
+    """Raised inside a micro-batch to stop the stream before it commits that batch."""
+
 
 def refresh_features(spark: SparkSession, ws: Workspace, customers: DataFrame, behavior_stream: DataFrame,
                      trigger: dict | None = None) -> DataFrame:
