@@ -50,13 +50,16 @@ def point_in_time_rows(
     feature_time: str,
     asof: dt.datetime,
     tie_breakers: Sequence[str],
+    entities: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per entity of ``feature_rows``: its newest row at or before ``asof``, carried whole.
+    """One row per entity: its newest feature row at or before ``asof``, carried whole.
 
-    Entities without an eligible row keep their spine row with NULL columns.
+    Entities come from ``entities`` (any frame holding the keys; by default
+    the keys of ``feature_rows``). Entities without an eligible row keep
+    their spine row with NULL columns.
     """
     value_cols = [c for c in feature_rows.columns if c not in keys]
-    spine = entity_spine(feature_rows, keys, asof)
+    spine = entity_spine(feature_rows if entities is None else entities, keys, asof)
     latest = latest_as_of(
         feature_rows, keys, feature_time, F.lit(asof).cast("timestamp_ntz"), value_cols, tie_breakers
     )

@@ -9,6 +9,7 @@ lacks contribute a per-feature constant, computed once from the profile.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -52,11 +53,16 @@ def first_scoring_day(rows: DataFrame, ts: str = "scored_at"):
 
 
 def baseline_rows(rows: DataFrame, ts: str = "scored_at") -> DataFrame:
-    """Rows scored on the earliest scoring date: the drift baseline."""
+    """Rows scored on the earliest scoring date: the drift baseline.
+
+    The day is a range on the raw timestamp, so the filter reaches the
+    Parquet scan.
+    """
     day = first_scoring_day(rows, ts)
     if day is None:
         return rows.limit(0)
-    return rows.where(F.to_date(ts) == F.lit(day))
+    start = dt.datetime(day.year, day.month, day.day)
+    return rows.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(start + dt.timedelta(days=1))))
 
 
 def with_day_window(rows: DataFrame, ts: str = "behavior_updated_at", keep_null: bool = False) -> DataFrame:
@@ -207,7 +213,8 @@ def numeric_drift(spark: SparkSession, current: DataFrame, baseline: DataFrame,
                   features: Sequence[str] = NUMERIC_DRIFT_FEATURES, ts: str = "behavior_updated_at") -> DataFrame:
     """PSI, Jensen-Shannon divergence and mean shift per day window and numeric feature."""
     ranges = numeric_ranges(baseline, features)
-    profile = baseline_profile(spark, baseline, features, ranges)
+    # Features x 13 bins: a proven bound, so the profile is brought in once and broadcast.
+    profile = small_copy(spark, baseline_profile(spark, baseline, features, ranges))
     values = _long_values(with_day_window(current, ts), features, ranges, ["window_start"])
     counts = values.groupBy("window_start", "feature", "bin").agg(
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("_sum"), F.count("value").alias("_cnt")
@@ -215,7 +222,8 @@ def numeric_drift(spark: SparkSession, current: DataFrame, baseline: DataFrame,
     # The profile has features x 13 rows: a proven bound, so it is broadcast.
     drift = _drift_from_counts(counts.select("window_start", "feature", "bin", "n"), F.broadcast(profile), ["window_start"], "bin")
     means = counts.groupBy("window_start", "feature").agg((F.sum("_sum") / F.sum("_cnt")).alias("mean_current"))
-    base_means = _long_values(baseline, features, ranges, []).groupBy("feature").agg(F.avg("value").alias("mean_baseline"))
+    base_means = small_copy(spark, _long_values(baseline, features, ranges, []).groupBy("feature").agg(
+        F.avg("value").alias("mean_baseline")))
     out = drift.join(means, ["window_start", "feature"]).join(F.broadcast(base_means), ["feature"], "left")
     return out.select(
         "window_start", "feature", "psi", "js_divergence", "mean_current", "mean_baseline",
@@ -240,6 +248,7 @@ def categorical_drift(current: DataFrame, baseline: DataFrame,
                       features: Sequence[str] = CATEGORICAL_DRIFT_FEATURES, ts: str = "behavior_updated_at") -> DataFrame:
     """PSI and Jensen-Shannon divergence of category shares per day window and feature."""
     profile = categorical_profile(baseline, features)
+    profile = small_copy(current.sparkSession, profile, limit=CATEGORY_PROFILE_LIMIT)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("category")) for f in features
     ])).alias("_v")
@@ -253,5 +262,20 @@ def categorical_drift(current: DataFrame, baseline: DataFrame,
     return _drift_from_counts(counts, profile, ["window_start"], "category")
 
 
+# Largest categorical profile brought to the driver; larger ones stay distributed.
+CATEGORY_PROFILE_LIMIT = 100_000
+
+
+def small_copy(spark: SparkSession, df: DataFrame, limit: int | None = None) -> DataFrame:
+    """A local copy of a small result so later stages do not recompute it.
+
+    Without ``limit`` the caller has a proven size bound. With one, the rows
+    are counted first and a larger result stays a distributed DataFrame.
+    """
+    if limit is not None and df.count() > limit:
+        return df
+    return spark.createDataFrame(df.collect(), df.schema)
+
+
 def schema_of(columns: dict[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in columns.items()])
