@@ -36,7 +36,7 @@ from valuecast.operators.encoders import (
     sentinel_pair,
     sentinels_for,
 )
-from valuecast.operators.models import FittedModel, default_encoder, register_version, registered_location
+from valuecast.operators.models import FittedModel, default_encoder, register_versions, registered_location
 from valuecast.operators.registry import best_versions, live_version, record_promotions
 from valuecast.operators.split import exact_split, hash_split
 from valuecast.operators.trees import Ensemble, Tree, ensemble_expression, explain
@@ -294,14 +294,19 @@ def model_training_run(spark: SparkSession, tables_dir: str, n_trials: int = NUM
     run = f"run_{_stamp()}"
 
     def save(i, params, ensemble, metrics):
-        version = f"{run}_trial_{i:02d}"
-        path = ws.model_path(MAIN_MODEL, version)
+        path = ws.model_path(MAIN_MODEL, f"{run}_trial_{i:02d}")
         FittedModel(encoder, ensemble).save(spark, path, params.as_dict())
-        register_version(spark, ws, MAIN_MODEL, version, path, trials[i] | {"random_state": seed}, metrics,
-                         "customer_value_hpo", run)
 
     results = run_trials(encoder.transform(train).cache(), encoder.transform(validation).cache(),
                          encoder.feature_names(), TARGET, [boost_params(t, seed) for t in trials], on_fitted=save)
+    # Versions are registered once every trial has succeeded, in trial order.
+    register_versions(spark, ws, [
+        {"model_name": MAIN_MODEL, "version_name": f"{run}_trial_{i:02d}",
+         "location": ws.model_path(MAIN_MODEL, f"{run}_trial_{i:02d}"),
+         "params": trials[i] | {"random_state": seed}, "metrics": metrics,
+         "experiment": "customer_value_hpo", "run_name": run}
+        for i, (_, _, metrics) in enumerate(results)
+    ])
     mean = label_mean(train, TARGET)
     report(spark, ws, "model_training_run", "training_label_mean", mean)
     return spark.createDataFrame(_trial_rows(trials, results), TRIAL_SCHEMA)
