@@ -1,0 +1,22 @@
+"""Gap-free ids in order, checked against a brute-force sort."""
+
+from __future__ import annotations
+
+import random
+
+from valuecast.operators.sequence import sequential_ids
+
+
+def test_ids_follow_the_order(spark):
+    rng = random.Random(5)
+    rows = [(rng.randrange(50), rng.random()) for _ in range(997)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    out = sequential_ids(df, ["k", "v"], partitions=7).collect()
+    assert sorted(r.row_id for r in out) == list(range(1, len(rows) + 1))
+    by_id = [(r.k, r.v) for r in sorted(out, key=lambda r: r.row_id)]
+    assert by_id == sorted(rows)
+
+
+def test_empty_input(spark):
+    df = spark.createDataFrame([], "k long")
+    assert sequential_ids(df, ["k"]).count() == 0

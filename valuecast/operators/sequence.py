@@ -1,0 +1,34 @@
+"""Gap-free row ids 1..n in a given order, without sorting every row in one task.
+
+``row_number() OVER (ORDER BY ...)`` with no partition moves the whole table
+into one task. Here rows are range-partitioned by the order columns, each
+partition's row count is computed (one small row per partition), each
+partition's offset is the running sum of the counts before it, and rows are
+numbered within their partition. The counts table has one row per partition,
+a bound set by the partition count.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def sequential_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "row_id",
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``id_col``: 1..n following ``order`` (ties broken by the order columns given)."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n_parts, *cols).withColumn("_part", F.spark_partition_id())
+    ranged = ranged.sortWithinPartitions(*cols)
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a bounded table, ranked in one task and broadcast.
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*cols)
+    numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
+        id_col, (F.col("_offset") + F.row_number().over(within)).cast("long")
+    )
+    return numbered.drop("_part", "_offset")
