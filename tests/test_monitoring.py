@@ -118,8 +118,7 @@ def test_numeric_drift_brute_force(spark):
 
 
 def test_numeric_drift_zero_against_itself(spark, sf001):
-    rows = mon._main(spark, sf001)
-    base = m.baseline_rows(rows)
+    base = m.baseline_rows(mon._main_log(spark, sf001))
     out = m.numeric_drift(spark, base.withColumn("behavior_updated_at", F.lit(dt.datetime(2030, 1, 1))), base)
     for r in out.collect():
         assert abs(r.psi) < 1e-12 and abs(r.js_divergence) < 1e-12

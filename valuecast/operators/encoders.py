@@ -27,10 +27,6 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Distance of the missing-value sentinels from the scaled range [0, 1].
-SENTINEL_OFFSET = 1.0e9
-
-
 def fit_ranges(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
     """Minimum and maximum of each feature's non-null values."""
     row = df.agg(

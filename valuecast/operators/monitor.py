@@ -42,9 +42,14 @@ def once_per_id(df: DataFrame, id_col: str = "prediction_id") -> DataFrame:
     return df.dropDuplicates([id_col])
 
 
+def model_log(log: DataFrame, model_name: str) -> DataFrame:
+    """The log rows of one model, copies included (the filter reaches the scan)."""
+    return log.where(F.col("model_name") == F.lit(model_name))
+
+
 def model_rows(log: DataFrame, model_name: str) -> DataFrame:
     """The deduplicated log rows of one model."""
-    return once_per_id(log.where(F.col("model_name") == F.lit(model_name)))
+    return once_per_id(model_log(log, model_name))
 
 
 def first_scoring_day(rows: DataFrame, ts: str = "scored_at"):
@@ -52,17 +57,19 @@ def first_scoring_day(rows: DataFrame, ts: str = "scored_at"):
     return rows.agg(F.min(F.to_date(ts)).alias("d")).first()["d"]
 
 
-def baseline_rows(rows: DataFrame, ts: str = "scored_at") -> DataFrame:
-    """Rows scored on the earliest scoring date: the drift baseline.
+def baseline_rows(rows: DataFrame, ts: str = "scored_at", id_col: str | None = "prediction_id") -> DataFrame:
+    """Rows scored on the earliest scoring date, once per id: the drift baseline.
 
-    The day is a range on the raw timestamp, so the filter reaches the
-    Parquet scan.
+    Pass the log rows before deduplication: the day is a range on the raw
+    timestamp, so the filter reaches the Parquet scan, and only that day's
+    rows are deduplicated (copies are identical, so filtering first is exact).
     """
     day = first_scoring_day(rows, ts)
     if day is None:
         return rows.limit(0)
     start = dt.datetime(day.year, day.month, day.day)
-    return rows.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(start + dt.timedelta(days=1))))
+    one_day = rows.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(start + dt.timedelta(days=1))))
+    return one_day if id_col is None else once_per_id(one_day, id_col)
 
 
 def with_day_window(rows: DataFrame, ts: str = "behavior_updated_at", keep_null: bool = False) -> DataFrame:

@@ -22,9 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valuecast.functions.shipping import ship_with_tasks
-from pyspark.sql import types as T
 
 # Ensembles with at most this many nodes are compiled to a Spark expression.
 EXPRESSION_NODE_LIMIT = 4096
@@ -81,7 +81,18 @@ class Ensemble:
                 "base": np.array(self.base), "n_trees": np.array(len(self.trees))}
 
     def node_count(self) -> int:
-        return sum(sum(1 for f in t.feature if f != -2) for t in self.trees)
+        """Nodes reachable from the roots (padding slots of shallow branches excluded)."""
+        total = 0
+        for t in self.trees:
+            stack = [0]
+            while stack:
+                i = stack.pop()
+                if i >= t.size:
+                    continue
+                total += 1
+                if t.feature[i] >= 0:
+                    stack += [2 * i + 1, 2 * i + 2]
+        return total
 
     def expected_value(self) -> float:
         """Base plus each tree's cover-weighted mean leaf value: the SHAP base value."""

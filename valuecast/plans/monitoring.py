@@ -36,6 +36,11 @@ def _main(spark: SparkSession, tables_dir: str, columns: list[str] | None = None
     return m.model_rows(_log(spark, tables_dir, columns), MAIN_MODEL)
 
 
+def _main_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main model's log rows before deduplication, for the baseline day."""
+    return m.model_log(_log(spark, tables_dir), MAIN_MODEL)
+
+
 # Per model version ------------------------------------------------------------
 
 def _per_version(spark: SparkSession, tables_dir: str, *aggs) -> DataFrame:
@@ -102,7 +107,7 @@ def baseline_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace.for_input(spark, tables_dir)
     existing = ws.read_if_exists(BASELINE_TABLE)
     if existing is None:
-        ws.write_once(m.baseline_rows(_main(spark, tables_dir)), BASELINE_TABLE)
+        ws.write_once(m.baseline_rows(_main_log(spark, tables_dir)), BASELINE_TABLE)
         existing = ws.read(BASELINE_TABLE)
     return existing
 
@@ -161,12 +166,24 @@ FROM {_MAIN} WHERE behavior_updated_at IS NOT NULL GROUP BY 1, 3
 """
 
 
+BASELINE_PROFILE_TABLE = "prediction_baseline_profile"
+
+
 def monitor_baseline_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Histogram profile of the baseline's numeric columns, stored beside the baseline."""
+    """Histogram profile of the baseline's numeric columns, stored once beside the baseline.
+
+    Later runs read the stored profile; it is built from the stored baseline
+    when one exists, else from the main model's first scoring day.
+    """
     ws = Workspace.for_input(spark, tables_dir)
-    baseline = m.baseline_rows(_main(spark, tables_dir))
-    profile = m.baseline_profile(spark, baseline)
-    return ws.overwrite(profile, "prediction_baseline_profile")
+    stored = ws.read_if_exists(BASELINE_PROFILE_TABLE)
+    if stored is not None:
+        return stored
+    baseline = ws.read_if_exists(BASELINE_TABLE)
+    if baseline is None:
+        baseline = m.baseline_rows(_main_log(spark, tables_dir))
+    ws.write_once(m.baseline_profile(spark, baseline), BASELINE_PROFILE_TABLE)
+    return ws.read(BASELINE_PROFILE_TABLE)
 
 
 def _profile_sql() -> str:
@@ -192,14 +209,12 @@ MONITOR_BASELINE_PROFILE_SQL = _profile_sql()
 
 def monitor_drift_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily PSI, Jensen-Shannon divergence and mean shift of numeric features from the baseline."""
-    rows = _main(spark, tables_dir)
-    return m.numeric_drift(spark, rows, m.baseline_rows(rows))
+    return m.numeric_drift(spark, _main(spark, tables_dir), m.baseline_rows(_main_log(spark, tables_dir)))
 
 
 def monitor_drift_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily PSI and Jensen-Shannon divergence of gender and loyalty tier shares from the baseline."""
-    rows = _main(spark, tables_dir)
-    return m.categorical_drift(rows, m.baseline_rows(rows))
+    return m.categorical_drift(_main(spark, tables_dir), m.baseline_rows(_main_log(spark, tables_dir)))
 
 
 # Per scoring date ----------------------------------------------------------------
@@ -292,7 +307,7 @@ def model_monitoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ws = Workspace.for_input(spark, tables_dir)
     rows = _main(spark, tables_dir).cache()
-    baseline = m.baseline_rows(rows).cache()
+    baseline = m.baseline_rows(_main_log(spark, tables_dir)).cache()
     ws.overwrite(m.baseline_profile(spark, baseline), "monitor_baseline_profile")
     ws.overwrite(m.segment_performance(rows, "gender"), "monitor_segments")
     numeric = ws.overwrite(m.numeric_drift(spark, rows, baseline), "monitor_drift_numeric")

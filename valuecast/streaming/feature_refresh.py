@@ -130,6 +130,16 @@ def refresh_features(spark: SparkSession, ws: Workspace, customers: DataFrame, b
     return job.result()
 
 
+def start_refresh(spark: SparkSession, ws: Workspace, customers: DataFrame, behavior_stream: DataFrame,
+                  interval: str = REFRESH_INTERVAL):
+    """Start the refresh as a long-running query that wakes every ``interval``; returns the query."""
+    job = FeatureRefresh(spark, ws, customers)
+    ws.checkpoint_dir()
+    job.initialise()
+    return (behavior_stream.writeStream.foreachBatch(job.process_batch)
+            .option("checkpointLocation", job.checkpoint).trigger(processingTime=interval).start())
+
+
 def behavior_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Behaviour snapshot files landing in a folder, read as a stream of micro-batches."""
     schema = ", ".join(f"{c} {t.simpleString()}" for c, t in SCHEMAS["purchase_behavior"].items())

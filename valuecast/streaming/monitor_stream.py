@@ -62,6 +62,16 @@ def run_monitor(spark: SparkSession, ws: Workspace, log_stream: DataFrame, trigg
     return spark.read.parquet(out)
 
 
+def start_monitor(spark: SparkSession, ws: Workspace, log_stream: DataFrame, interval: str = REFRESH_INTERVAL):
+    """Start the monitor as a long-running query that refreshes every ``interval``; returns the query."""
+    out = ws.table_path("monitor_stream_daily")
+    ws.checkpoint_dir()
+    return (daily_quality(log_stream).writeStream.outputMode("complete")
+            .foreachBatch(lambda batch, batch_id: batch.write.mode("overwrite").parquet(out))
+            .option("checkpointLocation", ws.path("_streams", "monitor"))
+            .trigger(processingTime=interval).start())
+
+
 def monitor_stream(spark: SparkSession, tables_dir: str, landing_dir: str) -> DataFrame:
     """Keep the daily quality table of an input folder current from log files landing in ``landing_dir``."""
     ws = Workspace.for_input(spark, tables_dir)
