@@ -19,6 +19,11 @@ would be quadratic per key. Both forms here use only shuffles by key:
   sorted by time finds the match; a spine row whose bucket holds no earlier
   feature row takes the last row of the entity's earlier buckets, found from a
   per-(key, bucket) summary whose size is bounded by the number of buckets.
+  A (key, bucket) group with more than ``max_group_rows`` spine rows is
+  salted: its spine rows spread over ``ceil(rows / max_group_rows)``
+  sub-groups and its feature rows are copied to each, so no task sorts more
+  than about ``max_group_rows`` spine rows. The list of such groups is
+  broadcast; it holds at most ``spine rows / max_group_rows`` entries.
 """
 
 from __future__ import annotations
@@ -80,6 +85,7 @@ def asof_join(
     tie_breakers: Sequence[str] = (),
     bucket: Callable[[Column], Column] = day_bucket,
     matched_time_alias: str | None = None,
+    max_group_rows: int = 1_000_000,
 ) -> DataFrame:
     """Attach to every spine row its entity's feature row as of the spine time.
 
@@ -112,17 +118,33 @@ def asof_join(
         *[c for c in spine_cols if c not in keys],
     )
 
-    # Matches inside the spine row's own (key, bucket) group.
+    # Hot (key, bucket) groups and how many salted sub-groups each needs.
+    hot = (
+        s.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > max_group_rows)
+        .select(*keys, "_b", F.ceil(F.col("_n") / F.lit(max_group_rows)).cast("int").alias("_salts"))
+    )
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    s_salted = (
+        s.join(F.broadcast(hot), [*keys, "_b"], "left")
+        .withColumn("_salt", F.floor(F.rand(17) * salts).cast("int")).drop("_salts")
+    )
+    f_salted = (
+        f.join(F.broadcast(hot), [*keys, "_b"], "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    )
+
+    # Matches inside the spine row's own (key, bucket, salt) group.
     running = (
-        Window.partitionBy(*keys, "_b")
+        Window.partitionBy(*keys, "_b", "_salt")
         .orderBy(F.col("_ts").asc_nulls_first(), "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     in_bucket = (
-        s.unionByName(f)
+        s_salted.unionByName(f_salted)
         .withColumn("_in", F.max("_f").over(running))
         .where(F.col("_kind") == 1)
-        .drop("_f", "_kind", "_ts")
+        .drop("_f", "_kind", "_ts", "_salt")
     )
 
     # Last feature row of each earlier bucket, carried forward per key.
