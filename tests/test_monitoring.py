@@ -168,3 +168,12 @@ def test_monitoring_run_matches_parts(spark, sf001):
         assert r.n_pairs == perf[w].n_pairs
         assert (r.mae is None and perf[w].mae is None) or math.isclose(r.mae, perf[w].mae)
         assert math.isclose(r.prediction_psi, drift[w], rel_tol=1e-9)
+
+
+def test_all_feature_drift_extends_the_five(spark, sf001):
+    five = {(r.window_start, r.feature): r for r in mon.monitor_drift_numeric(spark, sf001).collect()}
+    every = {(r.window_start, r.feature): r for r in mon.monitor_drift_all_features(spark, sf001).collect()}
+    assert {f for _, f in every} == set(mon.LOGGED_NUMERIC_FEATURES)
+    for k, r in five.items():
+        assert math.isclose(every[k].psi, r.psi, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(every[k].js_divergence, r.js_divergence, rel_tol=1e-9, abs_tol=1e-12)

@@ -212,6 +212,24 @@ def monitor_drift_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.numeric_drift(spark, _main(spark, tables_dir), m.baseline_rows(_main_log(spark, tables_dir)))
 
 
+# Every numeric column the prediction log carries, prediction included.
+LOGGED_NUMERIC_FEATURES = [
+    "prediction", "age", "annual_income", "tenure_months", "avg_order_value", "purchase_frequency",
+    "return_rate", "total_orders", "days_since_last_purchase",
+]
+
+
+def monitor_drift_all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily drift of every logged numeric feature and the prediction from the baseline.
+
+    Same bins and measures as the five-feature drift job, over all nine
+    numeric columns the log carries, so an input shift shows up before
+    actuals arrive.
+    """
+    return m.numeric_drift(spark, _main(spark, tables_dir), m.baseline_rows(_main_log(spark, tables_dir)),
+                           LOGGED_NUMERIC_FEATURES)
+
+
 def monitor_drift_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily PSI and Jensen-Shannon divergence of gender and loyalty tier shares from the baseline."""
     return m.categorical_drift(_main(spark, tables_dir), m.baseline_rows(_main_log(spark, tables_dir)))
