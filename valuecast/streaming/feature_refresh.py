@@ -1,21 +1,24 @@
 """Keep the customer feature view current as behaviour snapshots arrive as a stream.
 
-Design (Parquet has no MERGE, and a table cannot be overwritten while it is
-read):
-
-* The feature table is partitioned by a hash bucket of ``customer_id``.
-  It starts as every customer with NULL behaviour columns.
-* Each micro-batch (``foreachBatch``) first stages its raw rows under
-  ``batch=<id>`` in a log partitioned by bucket; a replayed batch overwrites
-  the same folder, so replays are idempotent.
-* The customers the batch touches are recomputed from the static customer
-  table and every staged row of those customers (the staged log is pruned to
-  the touched buckets), merged with the untouched customers of the same
-  buckets, checkpointed to cut the read of the old files, and written back
-  with dynamic partition overwrite: only touched buckets are rewritten.
-* The streaming checkpoint records which batches are done, so a stop and
-  restart resumes without loss or double work. Lateness drops nothing: a
-  customer's rows are recomputed whenever any of its snapshots arrives.
+A feature-view row is one customer row paired with one snapshot (plus one
+row with NULL behaviour for a customer without snapshots), and no feature
+looks across snapshots. So a micro-batch only adds rows and retires
+placeholders; it never needs the snapshots that came before it. The view is
+kept as two Parquet tables:
+
+* ``pairs``: the feature rows of each micro-batch under ``batch=<id>``.
+  A replayed batch overwrites its own folder, so replays are idempotent.
+* ``without_behavior``: the placeholder row of every customer that has no
+  snapshot yet, partitioned by a hash bucket of ``customer_id`` (bucket count
+  sized from the customer count when the view is first made).
+
+Each batch writes its pairs, then rewrites only the buckets of
+``without_behavior`` that hold customers it touched, dropping those
+customers (checkpointed first, since a table cannot be overwritten while it
+is read; dynamic partition overwrite leaves other buckets alone). The cost of
+a batch grows with the batch, not with the history. The stream checkpoint
+records finished batches, so a stop and restart resumes without loss or
+double work, and lateness drops nothing.
 """
 
 from __future__ import annotations
@@ -23,12 +26,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuecast.operators.features import BEHAVIOR_COLUMNS, customer_feature_rows
+from valuecast.operators.features import (
+    BEHAVIOR_COLUMNS,
+    customer_feature_rows,
+    derive_customer_features,
+    pair_customer_behavior,
+)
 from valuecast.plans.features import FEATURE_VIEW_COLUMNS
 from valuecast.sources.tables import SCHEMAS
 from valuecast.sources.workspace import Workspace
 
-# Customers per bucket of the refreshed table, and the most buckets it may have.
+# Customers per bucket of the placeholder table, and the most buckets it may have.
 CUSTOMERS_PER_BUCKET = 200_000
 MAX_BUCKETS = 4096
 REFRESH_INTERVAL = "60 minutes"
@@ -46,16 +54,13 @@ class FeatureRefresh:
         self.ws = ws
         self.customers = customers
         self.buckets = 1
-        self.table = ws.table_path("customer_feature_view_live")
-        self.meta = ws.table_path("customer_feature_view_live_meta")
-        self.log = ws.table_path("behavior_stream_log")
+        self.pairs = ws.table_path("feature_view_live_pairs")
+        self.placeholders = ws.table_path("feature_view_live_without_behavior")
+        self.meta = ws.table_path("feature_view_live_meta")
         self.checkpoint = ws.path("_streams", "feature_refresh")
 
     def initialise(self) -> None:
-        """First run: every customer with NULL behaviour columns, in buckets sized to the customer count.
-
-        Later runs reuse the stored bucket count, which must not change for the life of the table.
-        """
+        """First run: a placeholder row for every customer row; later runs reuse the bucket count."""
         if self.ws.exists(self.meta):
             self.buckets = self.spark.read.parquet(self.meta).first()["buckets"]
             return
@@ -64,27 +69,26 @@ class FeatureRefresh:
         empty = self.spark.createDataFrame([], ", ".join(
             f"{c} {t.simpleString()}" for c, t in SCHEMAS["purchase_behavior"].items() if c in BEHAVIOR_COLUMNS))
         rows = customer_feature_rows(self.customers, empty).select(*FEATURE_VIEW_COLUMNS)
-        rows.withColumn("bucket", bucket_of(buckets=self.buckets)).write.mode("overwrite").partitionBy("bucket").parquet(self.table)
+        (rows.withColumn("bucket", bucket_of(buckets=self.buckets))
+         .write.mode("overwrite").partitionBy("bucket").parquet(self.placeholders))
         self.spark.createDataFrame([(self.buckets,)], "buckets int").write.parquet(self.meta)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        staged = batch.select(*BEHAVIOR_COLUMNS).withColumn("bucket", bucket_of(buckets=self.buckets))
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.log}/batch={batch_id}")
-        touched = spark.read.parquet(f"{self.log}/batch={batch_id}").select("customer_id", "bucket").distinct()
+        snapshots = batch.select(*BEHAVIOR_COLUMNS)
+        pairs = derive_customer_features(pair_customer_behavior(self.customers, snapshots))
+        pairs.select(*FEATURE_VIEW_COLUMNS).write.mode("overwrite").parquet(f"{self.pairs}/batch={batch_id}")
+
+        touched = snapshots.select("customer_id").distinct().withColumn("bucket", bucket_of(buckets=self.buckets))
         touched = touched.checkpoint(eager=True)
+        # At most one row per bucket: bounded by the bucket count.
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
         if not buckets:
             return
-        history = spark.read.parquet(self.log).where(F.col("bucket").isin(buckets))
-        history = history.join(touched.select("customer_id"), "customer_id", "left_semi").select(*BEHAVIOR_COLUMNS)
-        customers = self.customers.join(touched.select("customer_id"), "customer_id", "left_semi")
-        fresh = customer_feature_rows(customers, history).select(*FEATURE_VIEW_COLUMNS)
-        current = spark.read.parquet(self.table).where(F.col("bucket").isin(buckets))
-        kept = current.join(touched.select("customer_id"), "customer_id", "left_anti").select(*FEATURE_VIEW_COLUMNS)
-        merged = kept.unionByName(fresh).withColumn("bucket", bucket_of(buckets=self.buckets)).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.table))
+        current = spark.read.parquet(self.placeholders).where(F.col("bucket").isin(buckets))
+        kept = current.join(touched.select("customer_id"), "customer_id", "left_anti").checkpoint(eager=True)
+        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.placeholders))
 
     def run(self, source: DataFrame, trigger: dict | None = None) -> None:
         """Run the stream; by default process everything available, then stop."""
@@ -95,7 +99,11 @@ class FeatureRefresh:
         query.awaitTermination()
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.table).select(*FEATURE_VIEW_COLUMNS)
+        """The current feature view: placeholders plus the rows of every processed batch."""
+        out = self.spark.read.parquet(self.placeholders).select(*FEATURE_VIEW_COLUMNS)
+        if self.ws.exists(self.pairs):
+            out = out.unionByName(self.spark.read.parquet(self.pairs).select(*FEATURE_VIEW_COLUMNS))
+        return out
 
     def stop_after(self, source: DataFrame, batches: int) -> None:
         """Process at most ``batches`` micro-batches, then stop (used to test restarts)."""
