@@ -30,14 +30,18 @@ def _base_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Return the session's checkpoint folder, setting ``fallback`` only when none is named."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """Return the session's checkpoint folder, setting ``fallback`` only when none is named.
+
+    The folder named by ``spark.checkpoint.dir`` wins; without it, ``fallback``
+    (by default a folder under the workspace root) is used.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(named or fallback)
+    sc.setCheckpointDir(named or fallback or f"{_base_dir(spark)}/valuecast/_checkpoints")
     return sc.getCheckpointDir()
 
 
