@@ -35,3 +35,18 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same(job(spark, tables), duckdb_result(tables, sql))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (features.entity_spine, features.ENTITY_SPINE_SQL),
+    (features.training_dataset_build, features.TRAINING_DATASET_BUILD_SQL),
+    (features.point_in_time_features, features.POINT_IN_TIME_FEATURES_SQL),
+    (features.monthly_training_history, features.MONTHLY_TRAINING_HISTORY_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_time_zone_of_the_session_does_not_matter(spark, sf001, job, sql):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(job(spark, sf001), duckdb_result(sf001, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

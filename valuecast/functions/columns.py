@@ -64,6 +64,11 @@ def uniform_int(seed: int, name: str, row_id: str | Column, low: int, high: int)
     return F.lit(low) + F.pmod(h, F.lit(high - low + 1))
 
 
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of any time zone setting."""
+    return F.expr(f"TIMESTAMP_NTZ '{value.strftime('%Y-%m-%d %H:%M:%S.%f')}'")
+
+
 def day_start(ts: str | Column) -> Column:
     """Start of the half-open day window [d, d+1) holding ``ts``, as timestamp_ntz."""
     return F.to_date(col(ts)).cast("timestamp_ntz")

@@ -37,8 +37,8 @@ _MATCH = "_asof_match"
 
 
 def day_bucket(ts: Column) -> Column:
-    """Days since the epoch: the default bucket of :func:`asof_join`."""
-    return F.floor(F.unix_micros(F.to_timestamp(ts)) / F.lit(86_400_000_000)).cast("long")
+    """Calendar days since 1970-01-01 of the wall-clock time: the default bucket of :func:`asof_join`."""
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
 
 
 def month_bucket(ts: Column) -> Column:

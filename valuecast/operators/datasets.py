@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuecast.functions.columns import ntz_literal
 from valuecast.operators.asof import expand_match, latest_as_of
 
 
@@ -41,7 +42,7 @@ def latest_versions(catalog: DataFrame) -> DataFrame:
 
 def entity_spine(entities: DataFrame, keys: Sequence[str], asof: dt.datetime) -> DataFrame:
     """One row per distinct entity key, stamped with a single as-of time."""
-    return entities.select(*keys).distinct().withColumn("asof_date", F.lit(asof).cast("timestamp_ntz"))
+    return entities.select(*keys).distinct().withColumn("asof_date", ntz_literal(asof))
 
 
 def point_in_time_rows(
@@ -61,7 +62,7 @@ def point_in_time_rows(
     value_cols = [c for c in feature_rows.columns if c not in keys]
     spine = entity_spine(feature_rows if entities is None else entities, keys, asof)
     latest = latest_as_of(
-        feature_rows, keys, feature_time, F.lit(asof).cast("timestamp_ntz"), value_cols, tie_breakers
+        feature_rows, keys, feature_time, ntz_literal(asof), value_cols, tie_breakers
     )
     joined = spine.join(latest, on=list(keys), how="left")
     return expand_match(joined, value_cols)

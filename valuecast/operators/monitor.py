@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from valuecast.functions.columns import day_start
+from valuecast.functions.columns import day_start, ntz_literal
 from valuecast.functions.metrics import (
     js_absent_term,
     js_term,
@@ -68,7 +68,7 @@ def baseline_rows(rows: DataFrame, ts: str = "scored_at", id_col: str | None = "
     if day is None:
         return rows.limit(0)
     start = dt.datetime(day.year, day.month, day.day)
-    one_day = rows.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(start + dt.timedelta(days=1))))
+    one_day = rows.where((F.col(ts) >= ntz_literal(start)) & (F.col(ts) < ntz_literal(start + dt.timedelta(days=1))))
     return one_day if id_col is None else once_per_id(one_day, id_col)
 
 

@@ -32,6 +32,7 @@ from valuecast.operators.features import (
     customer_feature_rows,
     join_customer_behavior,
 )
+from valuecast.functions.columns import ntz_literal
 from valuecast.plans.reports import report
 from valuecast.sources.tables import SCHEMAS, check_columns, read_table
 from valuecast.sources.workspace import Workspace
@@ -178,7 +179,7 @@ def month_starts(start: dt.date, end: dt.date) -> list[dt.datetime]:
 def monthly_training_history(spark: SparkSession, tables_dir: str,
                              start: dt.date = HISTORY_START, end: dt.date = HISTORY_END) -> DataFrame:
     """Every customer's behaviour snapshot as of each month start, without future rows."""
-    cutoffs = F.array(*[F.lit(t).cast("timestamp_ntz") for t in month_starts(start, end)])
+    cutoffs = F.array(*[ntz_literal(t) for t in month_starts(start, end)])
     spine = (
         read_table(spark, tables_dir, "customers", [ENTITY_KEY]).distinct()
         .select(ENTITY_KEY, F.explode(cutoffs).alias("asof_date"))
