@@ -31,6 +31,7 @@ def run(spark, spine, feats, **kw):
 
 
 def test_hand_cases(spark):
+    # Spine and snapshot rows made up for the test.
     spine = [(1, 1, D(2025, 1, 10)), (2, 2, D(2025, 1, 10)), (3, 3, D(2025, 1, 10)), (4, None, D(2025, 1, 10)),
              (5, 1, None)]
     feats = [

@@ -28,6 +28,7 @@ def test_matches_sql(spark, request, folder, job, sql):
 
 
 def test_rule_flags(spark):
+    # Subscribers made up for the test.
     rows = [
         # subscriber, plan, contract, tenure, charge, sessions, tickets, satisfaction, churned
         (1, "basic", "month-to-month", 3, 20.0, 2.0, 6, 1, 0),       # 150 points, label 0: inconsistent
@@ -48,19 +49,17 @@ def test_rule_flags(spark):
 
 
 def test_churn_rate_rounds_exact_ratio(spark):
-    # 1 of 8 rows churned is 12.5 %, a tie at one decimal? No: 12.5 has one decimal.
-    # 1 of 16 is 6.25 %, an exact tie at one decimal, rounded away from zero to 6.3.
-    from pyspark.sql import functions as F
+    # 1 of 16 rows is 6.25 %, an exact tie at one decimal, rounded away from zero to 6.3.
     from valuecast.operators.churn import churn_rate_pct
     df = spark.createDataFrame([(1,)] + [(0,)] * 15, "churned long")
     assert df.agg(churn_rate_pct().alias("p")).first().p == 6.3
 
 
 def test_typed_load_rejects_long_strings(spark, scratch_dir):
-    import shutil, os
     from valuecast.sources.workspace import Workspace
     from valuecast.plans.churn import SUBSCRIBERS_DDL, _load_typed
     ws = Workspace(spark, scratch_dir)
+    # A made-up subscriber whose gender is deliberately too long for VARCHAR(10).
     bad = spark.createDataFrame(
         [(1, 30, "x" * 11, "west", 1.0, "basic", 2, dt.date(2024, 1, 1), "one-year", "credit_card", 20.0,
           dt.datetime(2024, 1, 1))],

@@ -60,6 +60,7 @@ def test_zero_actual_dominates_mape(spark):
 
 
 def _drift_rows(spark, base_vals, cur_vals, kind="double"):
+    """Log rows made up for the test: a baseline day and one later day."""
     rows = [(i, "customer_value_regressor", dt.datetime(2025, 1, 1, 6), dt.datetime(2025, 1, 1), v)
             for i, v in enumerate(base_vals)]
     rows += [(1000 + i, "customer_value_regressor", dt.datetime(2025, 1, 5, 6), dt.datetime(2025, 1, 5), v)

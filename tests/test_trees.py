@@ -112,6 +112,7 @@ def test_expression_and_arrow_scoring_agree(spark):
 
 @pytest.fixture(scope="module")
 def toy(spark):
+    """Rows made up for the test: y = 3a plus a step in b, with noise."""
     rng = random.Random(3)
     rows = []
     for i in range(400):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from valuecast.operators.datasets import latest_versions, next_versions
 from valuecast.sources.tables import read_table
