@@ -64,9 +64,12 @@ def run_trials(train: DataFrame, validation: DataFrame, features: list[str], lab
             on_fitted(i, p, ensemble, metrics)
         return p, ensemble, metrics
 
+    # The longest chains of level jobs start first, so they never wait for a free thread.
+    order = sorted(range(len(params)), key=lambda i: -params[i].n_estimators * params[i].max_depth)
     try:
         with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_TRIALS, max(1, len(params)))) as pool:
-            return list(pool.map(one, enumerate(params)))
+            futures = {i: pool.submit(one, (i, params[i])) for i in order}
+            return [futures[i].result() for i in range(len(params))]
     finally:
         blocks.unpersist()
 
