@@ -7,8 +7,6 @@ aggregation.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,9 +92,3 @@ def psi_absent_term(b: Column) -> Column:
 def js_absent_term(b: Column) -> Column:
     """Jensen-Shannon term of a category the current window does not hold: b / 2."""
     return b / 2
-
-
-def psi_value(c: float, b: float) -> float:
-    """Plain-Python PSI term, for tests and small checks."""
-    cf, bf = max(c, SHARE_FLOOR), max(b, SHARE_FLOOR)
-    return (cf - bf) * math.log(cf / bf)

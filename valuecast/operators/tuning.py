@@ -74,17 +74,5 @@ def run_trials(train: DataFrame, validation: DataFrame, features: list[str], lab
         blocks.unpersist()
 
 
-def best_trial(results: list[dict], metric: str, mode: str = "min") -> int:
-    """Index of the best trial; the earliest wins ties; NaN or missing never wins."""
-    best, best_i = None, -1
-    for i, r in enumerate(results):
-        v = r.get(metric)
-        if v is None or v != v:
-            continue
-        if best is None or (v < best if mode == "min" else v > best):
-            best, best_i = v, i
-    return best_i
-
-
 def label_mean(df: DataFrame, label: str) -> float:
     return df.agg(F.avg(label)).first()[0]
