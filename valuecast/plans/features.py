@@ -291,7 +291,8 @@ def labelled_rows(training: DataFrame) -> DataFrame:
 def labelled_training_rows(spark: SparkSession, tables_dir: str, asof: dt.datetime = DEFAULT_ASOF) -> DataFrame:
     """Training rows with a label; rows without one are dropped and counted."""
     ws = Workspace.for_input(spark, tables_dir)
-    training = training_set(spark, tables_dir, asof)
+    # Persisted: counting the dropped rows and returning the kept ones read it twice.
+    training = training_set(spark, tables_dir, asof).persist()
     dropped = training.where(F.col(TARGET).isNull()).count()
     report(spark, ws, "labelled_training_rows", "dropped_null_label", dropped)
     return labelled_rows(training)
