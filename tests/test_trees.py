@@ -179,3 +179,15 @@ def test_model_save_and_load_identical(spark, toy, scratch_dir):
     a = {r.id: r.prediction for r in model.predict(rows).collect()}
     b = {r.id: r.prediction for r in loaded.predict(rows).collect()}
     assert a == b
+
+
+def test_partitioned_fit_matches_single_partition(toy, monkeypatch):
+    from valuecast.operators import boosting
+    p = BoostParams(n_estimators=8, max_depth=3, eta=0.3)
+    one = fit_boosted_trees(toy, ["a", "b"], "y", p)
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 37)
+    many = fit_boosted_trees(toy, ["a", "b"], "y", p)
+    assert [t.feature for t in one.trees] == [t.feature for t in many.trees]
+    assert [t.threshold for t in one.trees] == [t.threshold for t in many.trees]
+    for a, b in zip(one.trees, many.trees):
+        assert all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a.value, b.value))
