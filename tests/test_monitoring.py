@@ -178,3 +178,14 @@ def test_all_feature_drift_extends_the_five(spark, sf001):
     for k, r in five.items():
         assert math.isclose(every[k].psi, r.psi, rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(every[k].js_divergence, r.js_divergence, rel_tol=1e-9, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (mon.monitor_drift_numeric, mon.MONITOR_DRIFT_NUMERIC_SQL),
+    (mon.monitor_drift_all_features, mon.MONITOR_DRIFT_ALL_FEATURES_SQL),
+    (mon.monitor_drift_categorical, mon.MONITOR_DRIFT_CATEGORICAL_SQL),
+], ids=["numeric", "all_features", "categorical"])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_drift_matches_sql(spark, request, folder, job, sql):
+    tables = request.getfixturevalue(folder)
+    assert_same(job(spark, tables), duckdb_result(tables, sql), rel=1e-7)

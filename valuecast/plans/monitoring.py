@@ -212,6 +212,74 @@ def monitor_drift_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.numeric_drift(spark, _main(spark, tables_dir), m.baseline_rows(_main_log(spark, tables_dir)))
 
 
+def _numeric_drift_sql(features: list[str]) -> str:
+    """Reference SQL of numeric drift: the full window x bin grid, shares, PSI, JS divergence, means."""
+    cur = " UNION ALL ".join(
+        f"SELECT date_trunc('day', behavior_updated_at) AS window_start, '{f}' AS feature, CAST({f} AS DOUBLE) AS v "
+        f"FROM {_MAIN} WHERE behavior_updated_at IS NOT NULL" for f in features)
+    base = " UNION ALL ".join(f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS v FROM {_BASE}" for f in features)
+    bin_case = ("CASE WHEN v IS NULL THEN 11 WHEN v < lo THEN -1 WHEN v > hi THEN 10 WHEN v = hi THEN 9 "
+                "WHEN hi = lo THEN 9 ELSE least(CAST(floor((v - lo) / ((hi - lo) / 10)) AS BIGINT), 9) END")
+    return f"""
+WITH lc AS ({cur}), lb AS ({base}),
+rng AS (SELECT feature, min(v) AS lo, max(v) AS hi FROM lb GROUP BY feature),
+bc_rows AS (SELECT lc.window_start, lc.feature, lc.v, {bin_case} AS bin FROM lc JOIN rng USING (feature)),
+bb_rows AS (SELECT lb.feature, lb.v, {bin_case} AS bin FROM lb JOIN rng USING (feature)),
+cc AS (SELECT window_start, feature, bin, count(*) AS n FROM bc_rows GROUP BY ALL),
+ct AS (SELECT window_start, feature, count(*) AS t, avg(v) AS mean_current FROM bc_rows GROUP BY ALL),
+bc AS (SELECT feature, bin, count(*) AS n FROM bb_rows GROUP BY ALL),
+bt AS (SELECT feature, count(*) AS t, avg(v) AS mean_baseline FROM bb_rows GROUP BY ALL),
+grid AS (SELECT ct.window_start, ct.feature, b.bin FROM ct CROSS JOIN (SELECT unnest(range(-1, 12)) AS bin) b),
+sh AS (
+  SELECT g.window_start, g.feature, coalesce(cc.n, 0) / ct.t AS c, coalesce(bc.n, 0) / bt.t AS b,
+         ct.mean_current, bt.mean_baseline
+  FROM grid g JOIN ct USING (window_start, feature) JOIN bt USING (feature)
+  LEFT JOIN cc USING (window_start, feature, bin) LEFT JOIN bc USING (feature, bin)
+)
+SELECT window_start, feature,
+       sum((greatest(c, 1e-6) - greatest(b, 1e-6)) * ln(greatest(c, 1e-6) / greatest(b, 1e-6))) AS psi,
+       sum(CASE WHEN c > 0 THEN 0.5 * c * log2(c / ((c + b) / 2)) ELSE 0 END
+         + CASE WHEN b > 0 THEN 0.5 * b * log2(b / ((c + b) / 2)) ELSE 0 END) AS js_divergence,
+       any_value(mean_current) AS mean_current, any_value(mean_baseline) AS mean_baseline,
+       any_value(mean_current) - any_value(mean_baseline) AS mean_shift
+FROM sh GROUP BY window_start, feature
+"""
+
+
+def _categorical_drift_sql(features: list[str]) -> str:
+    """Reference SQL of categorical drift over the union of window and baseline categories."""
+    cur = " UNION ALL ".join(
+        f"SELECT date_trunc('day', behavior_updated_at) AS window_start, '{f}' AS feature, "
+        f"CAST({f} AS VARCHAR) AS category FROM {_MAIN} WHERE behavior_updated_at IS NOT NULL" for f in features)
+    base = " UNION ALL ".join(f"SELECT '{f}' AS feature, CAST({f} AS VARCHAR) AS category FROM {_BASE}"
+                              for f in features)
+    return f"""
+WITH lc AS ({cur}), lb AS ({base}),
+cc AS (SELECT window_start, feature, category, count(*) AS n FROM lc GROUP BY ALL),
+ct AS (SELECT window_start, feature, count(*) AS t FROM lc GROUP BY ALL),
+bc AS (SELECT feature, category, count(*) AS n FROM lb GROUP BY ALL),
+bt AS (SELECT feature, count(*) AS t FROM lb GROUP BY ALL),
+grid AS (SELECT window_start, feature, category FROM cc
+         UNION SELECT ct.window_start, ct.feature, bc.category FROM ct JOIN bc USING (feature)),
+sh AS (
+  SELECT g.window_start, g.feature, coalesce(cc.n, 0) / ct.t AS c, coalesce(bc.n, 0) / bt.t AS b
+  FROM grid g JOIN ct USING (window_start, feature) JOIN bt USING (feature)
+  LEFT JOIN cc ON cc.window_start = g.window_start AND cc.feature = g.feature
+              AND cc.category IS NOT DISTINCT FROM g.category
+  LEFT JOIN bc ON bc.feature = g.feature AND bc.category IS NOT DISTINCT FROM g.category
+)
+SELECT window_start, feature,
+       sum((greatest(c, 1e-6) - greatest(b, 1e-6)) * ln(greatest(c, 1e-6) / greatest(b, 1e-6))) AS psi,
+       sum(CASE WHEN c > 0 THEN 0.5 * c * log2(c / ((c + b) / 2)) ELSE 0 END
+         + CASE WHEN b > 0 THEN 0.5 * b * log2(b / ((c + b) / 2)) ELSE 0 END) AS js_divergence
+FROM sh GROUP BY window_start, feature
+"""
+
+
+MONITOR_DRIFT_NUMERIC_SQL = _numeric_drift_sql(m.NUMERIC_DRIFT_FEATURES)
+MONITOR_DRIFT_CATEGORICAL_SQL = _categorical_drift_sql(m.CATEGORICAL_DRIFT_FEATURES)
+
+
 # Every numeric column the prediction log carries, prediction included.
 LOGGED_NUMERIC_FEATURES = [
     "prediction", "age", "annual_income", "tenure_months", "avg_order_value", "purchase_frequency",
@@ -230,6 +298,9 @@ def monitor_drift_all_features(spark: SparkSession, tables_dir: str) -> DataFram
                            LOGGED_NUMERIC_FEATURES)
 
 
+MONITOR_DRIFT_ALL_FEATURES_SQL = _numeric_drift_sql(LOGGED_NUMERIC_FEATURES)
+
+
 def monitor_drift_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily PSI and Jensen-Shannon divergence of gender and loyalty tier shares from the baseline."""
     return m.categorical_drift(_main(spark, tables_dir), m.baseline_rows(_main_log(spark, tables_dir)))
