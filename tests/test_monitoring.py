@@ -189,3 +189,9 @@ def test_all_feature_drift_extends_the_five(spark, sf001):
 def test_drift_matches_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same(job(spark, tables), duckdb_result(tables, sql), rel=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_monitoring_run_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(mon.model_monitoring_run(spark, tables), duckdb_result(tables, mon.MODEL_MONITORING_RUN_SQL), rel=1e-7)

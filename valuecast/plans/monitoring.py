@@ -414,3 +414,16 @@ def model_monitoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows.unpersist()
     baseline.unpersist()
     return out.select("window_start", "row_count", "n_pairs", "mae", "mape", "r2", "prediction_psi")
+
+
+MODEL_MONITORING_RUN_SQL = f"""
+WITH perf AS (
+  SELECT date_trunc('day', behavior_updated_at) AS window_start, count(*) AS row_count,
+         count(*) FILTER (WHERE {_PAIRS}) AS n_pairs, avg({_ABS}) FILTER (WHERE {_PAIRS}) AS mae,
+         avg({_APE}) FILTER (WHERE {_PAIRS}) AS mape, {_r2_sql("r2", "")}
+  FROM {_MAIN} WHERE behavior_updated_at IS NOT NULL GROUP BY 1
+),
+drift AS ({_numeric_drift_sql(["prediction"])})
+SELECT perf.window_start, row_count, n_pairs, mae, mape, r2, drift.psi AS prediction_psi
+FROM perf LEFT JOIN drift USING (window_start)
+"""
