@@ -26,8 +26,10 @@ from pyspark.sql import types as T
 
 from valuecast.functions.shipping import ship_with_tasks
 
-# Ensembles with at most this many nodes are compiled to a Spark expression.
-EXPRESSION_NODE_LIMIT = 4096
+# Ensembles with at most this many nodes are compiled to a Spark expression. The
+# expression can be inlined several times (an aggregate over the prediction), so
+# the limit keeps generated code far below the JVM's method-size limit.
+EXPRESSION_NODE_LIMIT = 256
 
 
 @dataclass
