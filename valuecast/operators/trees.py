@@ -213,18 +213,14 @@ def _shapley_weights(m: int) -> np.ndarray:
     return np.array([math.factorial(k) * math.factorial(m - k - 1) / math.factorial(m) for k in range(m)])
 
 
-def tree_shap(tree: Tree, X: np.ndarray, n_features: int) -> np.ndarray:
-    """Path-dependent TreeSHAP values of one tree: [rows, features].
+def _shap_plan(tree: Tree) -> list[dict]:
+    """Leaves grouped by how many distinct features their path holds, as padded arrays.
 
-    For each leaf, the features on its path (repeats merged by multiplying
-    their fractions) give, per row, a "one" fraction (1 if the row follows
-    every split of that feature on the path) and a "zero" fraction (share of
-    training cover that follows them). A feature's contribution from the leaf
-    is ``value * (one - zero) * sum_k w_k * e_k`` with ``e_k`` the elementary
-    symmetric sums of the other features' (zero, one) polynomials.
+    For a leaf, each distinct path feature has a zero fraction (product of
+    cover ratios along its splits) and a set of split conditions a row must
+    all meet to follow the path (repeats of a feature merge into one entry).
     """
-    n = X.shape[0]
-    phi = np.zeros((n, n_features))
+    groups: dict[int, list] = {}
     for leaf, path in _leaf_paths(tree):
         if not path:
             continue
@@ -232,41 +228,85 @@ def tree_shap(tree: Tree, X: np.ndarray, n_features: int) -> np.ndarray:
         for node, f, went_left in path:
             child = 2 * node + 1 if went_left else 2 * node + 2
             zero = tree.cover[child] / tree.cover[node] if tree.cover[node] > 0 else 0.0
-            x = X[:, f]
-            follows = np.where(np.isnan(x), tree.missing_left[node] == went_left,
-                               (x <= tree.threshold[node]) == went_left).astype(float)
-            if f in feats:
-                feats[f][0] *= zero
-                feats[f][1] = feats[f][1] * follows
-            else:
-                feats[f] = [zero, follows]
-        keys = list(feats)
-        m = len(keys)
-        w = _shapley_weights(m)
-        v = tree.value[leaf]
-        for i, fi in enumerate(keys):
-            # Polynomial prod_{j != i} (z_j + o_j t), coefficients per row.
-            coef = np.zeros((n, m))
-            coef[:, 0] = 1.0
-            deg = 0
-            for j, fj in enumerate(keys):
-                if j == i:
-                    continue
-                z, o = feats[fj]
-                new = coef * z
-                new[:, 1: deg + 2] += coef[:, : deg + 1] * o[:, None]
-                coef = new
-                deg += 1
-            weighted = coef[:, :m] @ w
-            z_i, o_i = feats[fi]
-            phi[:, fi] += v * (o_i - z_i) * weighted
+            entry = feats.setdefault(f, [1.0, []])
+            entry[0] *= zero
+            entry[1].append((node, went_left))
+        groups.setdefault(len(feats), []).append((tree.value[leaf], feats))
+    plans = []
+    for m, leaves in groups.items():
+        depth = max(len(c) for _, feats in leaves for _, c in feats.values())
+        n_leaves = len(leaves)
+        z = np.zeros((n_leaves, m))
+        feature = np.zeros((n_leaves, m), dtype=np.int64)
+        cond_node = np.zeros((n_leaves, m, depth), dtype=np.int64)
+        cond_left = np.zeros((n_leaves, m, depth), dtype=bool)
+        cond_valid = np.zeros((n_leaves, m, depth), dtype=bool)
+        value = np.zeros(n_leaves)
+        for a, (v, feats) in enumerate(leaves):
+            value[a] = v
+            for b, (f, (zero, conds)) in enumerate(feats.items()):
+                z[a, b], feature[a, b] = zero, f
+                for c, (node, went_left) in enumerate(conds):
+                    cond_node[a, b, c], cond_left[a, b, c], cond_valid[a, b, c] = node, went_left, True
+        plans.append({"m": m, "z": z, "feature": feature, "value": value, "node": cond_node,
+                      "left": cond_left, "valid": cond_valid, "w": _shapley_weights(m)})
+    return plans
+
+
+SHAP_ROW_CHUNK = 256
+
+
+def tree_shap(tree: Tree, X: np.ndarray, n_features: int, plan: list[dict] | None = None) -> np.ndarray:
+    """Path-dependent TreeSHAP values of one tree: [rows, features].
+
+    For each leaf, the features on its path (repeats merged) give, per row, a
+    "one" fraction (1 if the row meets every split of that feature on the
+    path) and a "zero" fraction (share of training cover that does). With
+    P(t) = prod_j (z_j + o_j t), a feature's contribution from the leaf is
+    ``value * (o_i - z_i) * sum_k w_k q_k`` where q = P / (z_i + o_i t): the
+    polynomial is built once per leaf and each feature is divided back out.
+    Leaves with the same number of distinct features are processed together.
+    """
+    plan = _shap_plan(tree) if plan is None else plan
+    n = X.shape[0]
+    phi = np.zeros((n, n_features))
+    internal = np.array([f >= 0 for f in tree.feature])
+    for lo in range(0, n, SHAP_ROW_CHUNK):
+        Xc = X[lo: lo + SHAP_ROW_CHUNK]
+        rows = Xc.shape[0]
+        feat = np.array([max(f, 0) for f in tree.feature])
+        x = Xc[:, feat]
+        go_left = np.where(np.isnan(x), np.array(tree.missing_left)[None, :], x <= np.array(tree.threshold)[None, :])
+        go_left &= internal[None, :]
+        for g in plan:
+            m, z, w = g["m"], g["z"], g["w"]
+            met = go_left[:, g["node"]] == g["left"][None]
+            o = np.where(g["valid"][None], met, True).all(axis=-1).astype(float)      # [rows, leaves, m]
+            poly = np.zeros((rows, z.shape[0], m + 1))
+            poly[..., 0] = 1.0
+            for j in range(m):
+                shifted = np.zeros_like(poly)
+                shifted[..., 1:] = poly[..., :-1]
+                poly = poly * z[None, :, j, None] + shifted * o[..., j, None]
+            for i in range(m):
+                zi, oi = z[None, :, i], o[..., i]
+                q_zero = np.where(zi[..., None] > 0, poly[..., :m] / np.where(zi > 0, zi, 1.0)[..., None], 0.0)
+                q_one = np.zeros((rows, z.shape[0], m))
+                q_one[..., m - 1] = poly[..., m]
+                for k in range(m - 1, 0, -1):
+                    q_one[..., k - 1] = poly[..., k] - zi * q_one[..., k]
+                q = np.where(oi[..., None] > 0, q_one, q_zero)
+                contribution = g["value"][None, :] * (oi - zi) * (q @ w)                  # [rows, leaves]
+                np.add.at(phi[lo: lo + rows].T, g["feature"][:, i], contribution.T)
     return phi
 
 
-def shap_values(ensemble: Ensemble, X: np.ndarray) -> np.ndarray:
+def shap_values(ensemble: Ensemble, X: np.ndarray, plans: list | None = None) -> np.ndarray:
+    """SHAP values of every row and ensemble feature; ``plans`` caches the per-tree leaf groups."""
+    plans = plans if plans is not None else [_shap_plan(t) for t in ensemble.trees]
     phi = np.zeros((X.shape[0], len(ensemble.features)))
-    for t in ensemble.trees:
-        phi += tree_shap(t, X, len(ensemble.features))
+    for t, plan in zip(ensemble.trees, plans):
+        phi += tree_shap(t, X, len(ensemble.features), plan)
     return phi
 
 
@@ -293,9 +333,10 @@ def explain(df: DataFrame, ensemble: Ensemble, key: str, group_of: dict[str, str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ens = Ensemble.from_json(shared.value)
+        plans = [_shap_plan(t) for t in ens.trees]
         for b in batches:
             X = _matrix(b, names)
-            phi = shap_values(ens, X)
+            phi = shap_values(ens, X, plans)
             grouped = np.zeros((b.num_rows, len(groups)))
             for j, gi in enumerate(group_index):
                 grouped[:, gi] += phi[:, j]
