@@ -47,35 +47,47 @@ def daily_quality(log: DataFrame) -> DataFrame:
     )
 
 
-def run_monitor(spark: SparkSession, ws: Workspace, log_stream: DataFrame, trigger: dict | None = None) -> DataFrame:
-    """Apply every available micro-batch of the log and return the aggregate table."""
-    out = ws.table_path("monitor_stream_daily")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+def _start(spark: SparkSession, ws: Workspace, log_stream: DataFrame, trigger: dict, state_partitions: int | None):
+    """Start the query; ``state_partitions`` sets its state-store partition count on first start.
 
+    The count is read from ``spark.sql.shuffle.partitions`` when a stateful
+    query first starts and is then fixed by its checkpoint, so it is set only
+    around ``start`` and the session's value is restored.
+    """
+    out = ws.table_path("monitor_stream_daily")
     ws.checkpoint_dir()
-    query = (daily_quality(log_stream).writeStream.outputMode("complete").foreachBatch(store)
-             .option("checkpointLocation", ws.path("_streams", "monitor"))
-             .trigger(**(trigger or {"availableNow": True})).start())
+    writer = (daily_quality(log_stream).writeStream.outputMode("complete")
+              .foreachBatch(lambda batch, batch_id: batch.write.mode("overwrite").parquet(out))
+              .option("checkpointLocation", ws.path("_streams", "monitor")).trigger(**trigger))
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def run_monitor(spark: SparkSession, ws: Workspace, log_stream: DataFrame, trigger: dict | None = None,
+                state_partitions: int | None = None) -> DataFrame:
+    """Apply every available micro-batch of the log and return the aggregate table."""
+    query = _start(spark, ws, log_stream, trigger or {"availableNow": True}, state_partitions)
     query.awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.parquet(ws.table_path("monitor_stream_daily"))
 
 
-def start_monitor(spark: SparkSession, ws: Workspace, log_stream: DataFrame, interval: str = REFRESH_INTERVAL):
+def start_monitor(spark: SparkSession, ws: Workspace, log_stream: DataFrame, interval: str = REFRESH_INTERVAL,
+                  state_partitions: int | None = None):
     """Start the monitor as a long-running query that refreshes every ``interval``; returns the query."""
-    out = ws.table_path("monitor_stream_daily")
-    ws.checkpoint_dir()
-    return (daily_quality(log_stream).writeStream.outputMode("complete")
-            .foreachBatch(lambda batch, batch_id: batch.write.mode("overwrite").parquet(out))
-            .option("checkpointLocation", ws.path("_streams", "monitor"))
-            .trigger(processingTime=interval).start())
+    return _start(spark, ws, log_stream, {"processingTime": interval}, state_partitions)
 
 
-def monitor_stream(spark: SparkSession, tables_dir: str, landing_dir: str) -> DataFrame:
+def monitor_stream(spark: SparkSession, tables_dir: str, landing_dir: str,
+                   state_partitions: int | None = None) -> DataFrame:
     """Keep the daily quality table of an input folder current from log files landing in ``landing_dir``."""
     ws = Workspace.for_input(spark, tables_dir)
-    return run_monitor(spark, ws, prediction_log_stream(spark, landing_dir))
+    return run_monitor(spark, ws, prediction_log_stream(spark, landing_dir), state_partitions=state_partitions)
 
 
 MONITOR_STREAM_SQL = """
