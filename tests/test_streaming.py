@@ -37,3 +37,39 @@ def test_monitor_stream_counts_copies_once_across_restarts(spark, odd, scratch_d
     late.repartition(2).write.parquet(landing + "/late")
     out = ms.run_monitor(spark, ws, ms.prediction_log_stream(spark, landing + "/*"))
     assert_same(out, duckdb_result(odd, ms.MONITOR_STREAM_SQL), rel=1e-7)
+
+
+def test_scheduled_scoring_waits_for_a_live_version(spark, sf001, scratch_dir):
+    from valuecast.operators.boosting import BoostParams
+    from valuecast.operators.models import register_version
+    from valuecast.operators.registry import record_promotions
+    from valuecast.plans import modelling
+    from valuecast.streaming import scheduled_scoring as ss
+
+    ws = Workspace(spark, os.path.join(scratch_dir, "ws"))
+    landing = os.path.join(scratch_dir, "landing")
+    behavior = spark.read.parquet(os.path.join(sf001, "purchase_behavior.parquet"))
+    behavior.repartitionByRange(3, "loaded_at").write.parquet(landing)
+    customers = spark.read.parquet(os.path.join(sf001, "customers.parquet"))
+
+    # No live version: the run reads nothing, so nothing is lost.
+    assert ss.run_scoring(spark, ws, customers, fr.behavior_stream(spark, landing)) is False
+    assert ss.scored_rows(spark, ws).count() == 0
+
+    rows = modelling.split_rows(spark, sf001)
+    model = modelling.fit_model(rows.where(~F.col("is_validation")), BoostParams(n_estimators=3, max_depth=2))
+    path = ws.model_path("customer_value_regressor", "v1")
+    model.save(spark, path)
+    register_version(spark, ws, "customer_value_regressor", "v1", path, {}, {}, "test", "test")
+    winners = spark.createDataFrame([("customer_value_regressor", "v1")], "model_name string, version_name string")
+    ws.append(record_promotions(spark, winners, None), modelling.PROMOTIONS)
+
+    assert ss.run_scoring(spark, ws, customers, fr.behavior_stream(spark, landing)) is True
+    expected = behavior.join(customers.select("customer_id"), "customer_id").count()
+    first = ss.scored_rows(spark, ws)
+    assert first.count() == expected
+    assert first.where(F.col("prediction").isNull() | (F.col("model_version") != "v1")).count() == 0
+
+    # A later run finds no new files and scores nothing twice.
+    ss.run_scoring(spark, ws, customers, fr.behavior_stream(spark, landing))
+    assert ss.scored_rows(spark, ws).count() == expected
