@@ -193,8 +193,10 @@ def monthly_training_history(spark: SparkSession, tables_dir: str,
 
 MONTHLY_TRAINING_HISTORY_SQL = """
 WITH s AS (
-  SELECT DISTINCT c.customer_id, CAST(t.d AS TIMESTAMP) AS asof_date
-  FROM customers c, (SELECT unnest(generate_series(TIMESTAMP '2024-02-01', TIMESTAMP '2025-07-01', INTERVAL 1 MONTH)) AS d) t
+  SELECT DISTINCT customer_id,
+         CAST(unnest(generate_series(TIMESTAMP '2024-02-01', TIMESTAMP '2025-07-01', INTERVAL 1 MONTH)) AS TIMESTAMP)
+           AS asof_date
+  FROM customers
 ),
 b AS (SELECT * FROM purchase_behavior WHERE updated_at IS NOT NULL),
 m AS (

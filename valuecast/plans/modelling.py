@@ -136,9 +136,9 @@ def encode_onehot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ENCODE_ONEHOT_SQL = f"""
 WITH t AS (SELECT *, {_HASH_SQL} < 0.2 * 4294967296 AS v FROM ({LABELLED_TRAINING_ROWS_SQL})),
-c AS (SELECT DISTINCT gender AS category FROM t WHERE NOT v AND gender IS NOT NULL)
-SELECT t.customer_id, c.category, CAST(CASE WHEN t.gender = c.category THEN 1 ELSE 0 END AS BIGINT) AS indicator
-FROM t CROSS JOIN c
+e AS (SELECT customer_id, gender,
+             unnest((SELECT list(DISTINCT gender) FROM t WHERE NOT v AND gender IS NOT NULL)) AS category FROM t)
+SELECT customer_id, category, CAST(CASE WHEN gender = category THEN 1 ELSE 0 END AS BIGINT) AS indicator FROM e
 """
 
 
@@ -428,17 +428,17 @@ def explain_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 EXPLAIN_SHAP_SQL = f"""
-WITH t AS (SELECT customer_id, purchase_frequency, avg_order_value FROM ({LABELLED_TRAINING_ROWS_SQL})),
-f AS (SELECT unnest({json.dumps(FEATURES).replace('"', "'")}) AS feature)
-SELECT t.customer_id, f.feature,
-       CASE f.feature
+WITH f AS (SELECT customer_id, purchase_frequency, avg_order_value,
+                  unnest({json.dumps(FEATURES).replace('"', "'")}) AS feature FROM ({LABELLED_TRAINING_ROWS_SQL}))
+SELECT customer_id, feature,
+       CASE feature
          WHEN 'purchase_frequency' THEN CASE WHEN purchase_frequency IS NULL OR purchase_frequency <= 0.5
                                              THEN 20.0 ELSE 80.0 END - 44.0
          WHEN 'avg_order_value' THEN CASE WHEN avg_order_value IS NULL OR avg_order_value <= 60
                                           THEN -5.0 ELSE 10.0 END + 0.5
          ELSE 0.0 END AS contribution,
        43.5 AS base_value
-FROM t CROSS JOIN f
+FROM f
 """
 
 

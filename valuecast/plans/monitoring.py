@@ -229,7 +229,7 @@ cc AS (SELECT window_start, feature, bin, count(*) AS n FROM bc_rows GROUP BY AL
 ct AS (SELECT window_start, feature, count(*) AS t, avg(v) AS mean_current FROM bc_rows GROUP BY ALL),
 bc AS (SELECT feature, bin, count(*) AS n FROM bb_rows GROUP BY ALL),
 bt AS (SELECT feature, count(*) AS t, avg(v) AS mean_baseline FROM bb_rows GROUP BY ALL),
-grid AS (SELECT ct.window_start, ct.feature, b.bin FROM ct CROSS JOIN (SELECT unnest(range(-1, 12)) AS bin) b),
+grid AS (SELECT window_start, feature, unnest(range(-1, 12)) AS bin FROM ct),
 sh AS (
   SELECT g.window_start, g.feature, coalesce(cc.n, 0) / ct.t AS c, coalesce(bc.n, 0) / bt.t AS b,
          ct.mean_current, bt.mean_baseline
