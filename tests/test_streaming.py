@@ -73,3 +73,17 @@ def test_scheduled_scoring_waits_for_a_live_version(spark, sf001, scratch_dir):
     # A later run finds no new files and scores nothing twice.
     ss.run_scoring(spark, ws, customers, fr.behavior_stream(spark, landing))
     assert ss.scored_rows(spark, ws).count() == expected
+
+
+def test_long_running_monitor_matches_batch(spark, odd, scratch_dir):
+    ws = Workspace(spark, os.path.join(scratch_dir, "ws"))
+    landing = os.path.join(scratch_dir, "landing")
+    spark.read.parquet(os.path.join(odd, "prediction_log.parquet")).repartition(3).write.parquet(landing)
+    query = ms.start_monitor(spark, ws, ms.prediction_log_stream(spark, landing), interval="1 second",
+                             state_partitions=4)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    out = spark.read.parquet(ws.table_path("monitor_stream_daily"))
+    assert_same(out, duckdb_result(odd, ms.MONITOR_STREAM_SQL), rel=1e-7)

@@ -52,11 +52,6 @@ def seeded_hash32(seed: int, key: str | Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 
-def hash_below(seed: int, key: str | Column, share: float) -> Column:
-    """True when the seeded key hash falls below ``share`` of the 32-bit range."""
-    return seeded_hash32(seed, key) < F.lit(share * TWO_POW_32)
-
-
 def uniform_int(seed: int, name: str, row_id: str | Column, low: int, high: int) -> Column:
     """Deterministic integer in [low, high], both bounds included, from a seeded md5 hash."""
     text = F.concat(F.lit(f"{seed}:{name}:"), col(row_id).cast("string"))

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from valuecast.functions.columns import day_start, ntz_literal
 from valuecast.functions.metrics import (
@@ -282,7 +281,3 @@ def small_copy(spark: SparkSession, df: DataFrame, limit: int | None = None) ->
     if limit is not None and df.count() > limit:
         return df
     return spark.createDataFrame(df.collect(), df.schema)
-
-
-def schema_of(columns: dict[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in columns.items()])
