@@ -87,3 +87,17 @@ def test_long_running_monitor_matches_batch(spark, odd, scratch_dir):
         query.stop()
     out = spark.read.parquet(ws.table_path("monitor_stream_daily"))
     assert_same(out, duckdb_result(odd, ms.MONITOR_STREAM_SQL), rel=1e-7)
+
+
+def test_long_running_refresh_matches_batch(spark, sf001, scratch_dir):
+    ws = Workspace(spark, os.path.join(scratch_dir, "ws"))
+    landing = os.path.join(scratch_dir, "landing")
+    rows = spark.read.parquet(os.path.join(sf001, "purchase_behavior.parquet"))
+    rows.repartitionByRange(3, "loaded_at").write.parquet(landing)
+    customers = spark.read.parquet(os.path.join(sf001, "customers.parquet"))
+    query = fr.start_refresh(spark, ws, customers, fr.behavior_stream(spark, landing), interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(fr.FeatureRefresh(spark, ws, customers).result(), duckdb_result(sf001, CUSTOMER_FEATURE_VIEW_SQL))

@@ -7,6 +7,8 @@ scoring date.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -397,10 +399,16 @@ def model_monitoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace.for_input(spark, tables_dir)
     rows = _main(spark, tables_dir).cache()
     baseline = m.baseline_rows(_main_log(spark, tables_dir)).cache()
-    ws.overwrite(m.baseline_profile(spark, baseline), "monitor_baseline_profile")
-    ws.overwrite(m.segment_performance(rows, "gender"), "monitor_segments")
-    numeric = ws.overwrite(m.numeric_drift(spark, rows, baseline), "monitor_drift_numeric")
-    ws.overwrite(m.categorical_drift(rows, baseline), "monitor_drift_categorical")
+    # The four tables are independent: their jobs run side by side.
+    writes = {
+        "monitor_baseline_profile": lambda: m.baseline_profile(spark, baseline),
+        "monitor_segments": lambda: m.segment_performance(rows, "gender"),
+        "monitor_drift_numeric": lambda: m.numeric_drift(spark, rows, baseline),
+        "monitor_drift_categorical": lambda: m.categorical_drift(rows, baseline),
+    }
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        stored = dict(zip(writes, pool.map(lambda item: ws.overwrite(item[1](), item[0]), writes.items())))
+    numeric = stored["monitor_drift_numeric"]
     perf = m.with_day_window(rows).groupBy("window_start").agg(
         F.count(F.lit(1)).alias("row_count"),
         n_pairs(Y, P).alias("n_pairs"),
