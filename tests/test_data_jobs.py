@@ -50,3 +50,15 @@ def test_time_zone_of_the_session_does_not_matter(spark, sf001, job, sql):
         assert_same(job(spark, sf001), duckdb_result(sf001, sql))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_training_set_versions_are_never_overwritten(spark, sf001):
+    from valuecast.sources.workspace import Workspace
+    first = features.training_dataset_build(spark, sf001).count()
+    second = features.training_dataset_build(spark, sf001).count()
+    ws = Workspace.for_input(spark, sf001)
+    versions = sorted(r.version_name for r in ws.read("dataset_catalog").where("dataset_name = 'training_dataset'").collect())
+    assert first == second and len(versions) == len(set(versions)) >= 2
+    numbers = sorted(int(v.split("_")[1]) for v in versions)
+    assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
+    assert numbers[0] == 12  # the listed catalog ends at V_11
