@@ -1,0 +1 @@
+"""Column expressions and aggregate metrics built from Spark functions."""

@@ -1,0 +1 @@
+"""Readers of the input tables and the workspace where jobs store their outputs."""

@@ -1,0 +1 @@
+"""Streaming jobs over files landing in a folder, with checkpoints."""
