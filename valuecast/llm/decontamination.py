@@ -1,40 +1,43 @@
 """Find benchmark items inside training documents: BM25 retrieval, then an overlap check.
 
-The items form an inverted index whose postings carry BM25 weights and block maxima. Every
-passage of every document is a query. Block-max WAND walks the postings of a passage's
-terms and skips items that cannot reach the threshold, so all items above it are found.
+The items form an inverted index of BM25 weights with the greatest weight per range. Every
+passage of every document is a query. Passages that cannot
+reach the threshold in any range of items are passed over; for the rest, block-max WAND
+walks the postings of their terms, so all items above the threshold are found.
 An item counts as leaked if enough of its question and of its answer stand in the passage.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valuecast.llm.hashing import ALPHANUMERIC, Hasher, portions, utf8
+
 K1, B = 1.2, 0.75
-BLOCK = 64
 SHINGLE = 5
-_WORDS = re.compile(r"[^\W_]+")
+# Items are cut into ranges that have a greatest weight per term: at least 4 items, at most 64 ranges.
+RANGE_ITEMS, RANGES = 4, 64
 
 MATCH = "array<struct<item_id:long,passage:long,bm25:double,question_overlap:double,answer_overlap:double>>"
 _MATCH = pa.list_(pa.struct([("item_id", pa.int64()), ("passage", pa.int64()), ("bm25", pa.float64()),
                              ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())]))
 
 
-def words(text: str | None) -> list[str]:
-    return _WORDS.findall(text.lower()) if text else []
+def words(text: str | None) -> list[int]:
+    """Hashes of the words of one text: runs of letters and digits in lower case."""
+    return Hasher().words(*utf8(pc.utf8_lower(pa.array([text], pa.string()))), ALPHANUMERIC)[0].tolist()
 
 
-def _shingles(tokens: list[str]) -> set[tuple[str, ...]]:
+def _shingles(tokens: list[int]) -> set[tuple[int, ...]]:
     n = min(SHINGLE, len(tokens))
     return set(zip(*(tokens[i:] for i in range(n)))) if n else set()
 
@@ -42,7 +45,7 @@ def _shingles(tokens: list[str]) -> set[tuple[str, ...]]:
 class ItemIndex:
     """Inverted index of benchmark items. A weight of 1 is an item's score for its own text."""
 
-    def __init__(self, items: list[tuple[int, list[str], list[str]]]):
+    def __init__(self, items: list[tuple[int, list[int], list[int]]]):
         self.ids = [item for item, _, _ in items]
         self.questions = [_shingles(question) for _, question, _ in items]
         self.answers = [set(answer) for _, _, answer in items]
@@ -52,81 +55,102 @@ class ItemIndex:
         mean = sum(lengths) / len(lengths)
         holders = Counter(term for c in counts for term in c)
         idf = {t: math.log(1 + (len(items) - n + 0.5) / (n + 0.5)) for t, n in holders.items()}
-        self.terms = {t: i for i, t in enumerate(holders)}
-        self.postings: list[list[int]] = [[] for _ in holders]
-        self.weights: list[list[float]] = [[] for _ in holders]
+        self.terms = np.array(sorted(holders), np.uint64)
+        place = {t: i for i, t in enumerate(self.terms.tolist())}
+        self.postings: list[dict[int, float]] = [{} for _ in holders]
+        self.range = max(RANGE_ITEMS, -(-len(items) // RANGES))
+        # Greatest weight of each term in each range of items; the last row is for unknown words.
+        self.most = np.zeros((len(holders) + 1, -(-len(items) // self.range)), np.float32)
         for item, (c, length) in enumerate(zip(counts, lengths)):
             scores = {t: idf[t] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean)) for t, n in c.items()}
             own = sum(scores.values())
             for term, score in scores.items():
-                self.postings[self.terms[term]].append(item)
-                self.weights[self.terms[term]].append(score / own)
-        self.most = np.array([max(w) for w in self.weights] + [0.0])  # the last is for unknown words
-        self.block_most = [[max(w[i:i + BLOCK]) for i in range(0, len(w), BLOCK)] for w in self.weights]
-
-    def search(self, query: list[int], threshold: float) -> list[tuple[int, float]]:
-        """Every item whose score for the distinct terms of ``query`` is at least ``threshold``."""
+                self.postings[place[term]][item] = score / own
+                cell = place[term], item // self.range
+                self.most[cell] = max(self.most[cell], np.nextafter(np.float32(score / own), np.float32(2)))
+        self.items = [list(p) for p in self.postings]
+
+    def term_ids(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        return np.where(self.terms[at] == hashes, at, len(self.terms))
+
+    def search(self, query: np.ndarray, threshold: float) -> list[tuple[int, float]]:
+        """Every item whose score for the distinct terms of ``query`` is at least ``threshold``.
+
+        Block-max WAND: the cursors of all terms stand in item order. The pivot is the first
+        item that the greatest weights up to it could lift over the threshold; if those of its
+        own range cannot, the range is skipped.
+        """
+        most = self.most[query]
+        ceiling = most.max(axis=1).tolist()
         found = []
-        cursors = [[self.postings[t][0], 0, t] for t in query]  # current item, place in the list, term
+        at = [0] * len(query)
+        cursors = sorted((self.items[t][0], i) for i, t in enumerate(query))
         while cursors:
-            cursors.sort()
-            bound, pivot = 0.0, None
-            for i, (item, _, term) in enumerate(cursors):
-                bound += self.most[term]
+            bound = 0.0
+            for target, i in cursors:
+                bound += ceiling[i]
                 if bound >= threshold:
-                    pivot = i
                     break
-            if pivot is None:
+            else:
                 break
-            target = cursors[pivot][0]
-            while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == target:
-                pivot += 1
-            ahead = cursors[:pivot + 1]
-            places = [bisect_left(self.postings[t], target, at) for _, at, t in ahead]
-            block = sum(self.block_most[t][p // BLOCK] for (_, _, t), p in zip(ahead, places) if p < len(self.postings[t]))
-            if block >= threshold:
-                score = sum(self.weights[t][p] for (_, _, t), p in zip(ahead, places)
-                            if p < len(self.postings[t]) and self.postings[t][p] == target)
+            ahead = [i for item, i in cursors if item <= target]
+            if most[ahead, target // self.range].sum() >= threshold:
+                score = sum(self.postings[query[i]].get(target, 0.0) for i in ahead)
                 if score >= threshold:
                     found.append((target, score))
                 after = target + 1
             else:
-                # No item up to the end of the nearest block can reach the threshold.
-                ends = [self.postings[t][min((p // BLOCK + 1) * BLOCK, len(self.postings[t])) - 1]
-                        for (_, _, t), p in zip(ahead, places) if p < len(self.postings[t])]
-                after = max(target, min(ends)) + 1
-                if pivot + 1 < len(cursors):
-                    after = max(target + 1, min(after, cursors[pivot + 1][0]))
-            for cursor in ahead:
-                cursor[1] = bisect_left(self.postings[cursor[2]], after, cursor[1])
-                cursor[0] = self.postings[cursor[2]][cursor[1]] if cursor[1] < len(self.postings[cursor[2]]) else -1
-            cursors = [c for c in cursors if c[0] >= 0]
+                later = [item for item, _ in cursors if item > target]
+                after = min([(target // self.range + 1) * self.range, *later])
+            cursors = [c for c in cursors if c[0] > target]
+            for i in ahead:
+                items = self.items[query[i]]
+                at[i] = bisect_left(items, after, at[i])
+                if at[i] < len(items):
+                    cursors.append((items[at[i]], i))
+            cursors.sort()
         return found
 
-    def leaks(self, text: str | None, threshold: float, overlap: float) -> list[dict]:
-        """Leaked items of one document, each with its best passage."""
-        tokens = words(text)
-        ids = np.fromiter(map(self.terms.get, tokens, repeat(-1)), np.int64, len(tokens))
-        # Passages of twice the longest item, half overlapping, hold any item's copy whole.
-        step = self.longest
-        starts = np.arange(0, max(len(tokens) - step, 1), step)
-        total = np.r_[0.0, np.cumsum(self.most[ids])]
-        bound = total[np.minimum(starts + 2 * step, len(tokens))] - total[starts]
-        best: dict[int, dict] = {}
-        for start in starts[bound >= threshold].tolist():
-            query = np.unique(ids[start:start + 2 * step])
-            query = query[query >= 0]
-            if self.most[query].sum() < threshold:
+    def leaks(self, hashes: np.ndarray, edges: np.ndarray, threshold: float, overlap: float) -> dict[int, list[dict]]:
+        """Leaked items by text, each with its best passage. Text i has the words edges[i] to edges[i + 1]."""
+        ids = self.term_ids(hashes)
+        # Passages are two neighbouring steps of the longest item's length, so one holds any copy whole.
+        steps = -(-np.diff(edges) // self.longest)
+        text = np.repeat(np.arange(len(steps)), steps)
+        number = np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)
+        starts = edges[text] + number * self.longest
+        if not len(starts):
+            return {}
+        # Distinct known terms of each step, as step and term in one number.
+        known = np.flatnonzero(ids < len(self.terms))
+        step = np.searchsorted(starts, known, "right") - 1
+        pairs = np.sort(step * len(self.terms) + ids[known])
+        pairs = pairs[np.r_[True, pairs[1:] != pairs[:-1]][:len(pairs)]]
+        step = pairs // len(self.terms)
+        begins = np.flatnonzero(np.r_[True, step[1:] != step[:-1]][:len(step)])
+        bound = np.zeros((len(starts), self.most.shape[1]), np.float32)
+        if len(pairs):
+            bound[step[begins]] = np.add.reduceat(self.most[pairs % len(self.terms)], begins, axis=0)
+        bound[:-1] += np.where((text[1:] == text[:-1])[:, None], bound[1:], 0)
+        found: dict[int, dict[int, dict]] = {}
+        for passage in np.flatnonzero(bound.max(axis=1) >= threshold).tolist():
+            first, of = starts[passage], int(text[passage])
+            last = min(first + 2 * self.longest, edges[of + 1])
+            query = np.unique(ids[first:last])
+            query = query[query < len(self.terms)]
+            if self.most[query].sum(axis=0).max(initial=0) < threshold:
                 continue
-            passage = tokens[start:start + 2 * step]
-            shingles, seen = _shingles(passage), set(passage)
-            for item, score in self.search(query.tolist(), threshold):
+            tokens = hashes[first:last].tolist()
+            shingles, seen = _shingles(tokens), set(tokens)
+            for item, score in self.search(query, threshold):
                 asked, answer = self.questions[item], self.answers[item]
                 q, a = len(asked & shingles) / len(asked), len(answer & seen) / len(answer)
+                best = found.setdefault(of, {})
                 if q >= overlap and a >= overlap and score > best.get(item, {"bm25": 0.0})["bm25"]:
-                    best[item] = {"item_id": self.ids[item], "passage": start, "bm25": score,
+                    best[item] = {"item_id": self.ids[item], "passage": int(first - edges[of]), "bm25": score,
                                   "question_overlap": q, "answer_overlap": a}
-        return list(best.values())
+        return {of: list(best.values()) for of, best in found.items()}
 
 
 def index_items(benchmark: DataFrame, block_chars: int = 20_000_000, shortest: int = 10) -> list[ItemIndex]:
@@ -155,7 +179,7 @@ def index_items(benchmark: DataFrame, block_chars: int = 20_000_000, shortest: i
     return found
 
 
-def leaked_items(indexes: list[ItemIndex], text: str | Column, threshold: float = 0.4, overlap: float = 0.5) -> Column:
+def leaked_items(indexes: list[ItemIndex], text: str | Column, threshold: float = 0.6, overlap: float = 0.5) -> Column:
     """Benchmark items found in a text, as an array of structs; empty for clean, empty and null texts.
 
     ``threshold`` is the BM25 score relative to the item's score for its own text, and
@@ -164,7 +188,14 @@ def leaked_items(indexes: list[ItemIndex], text: str | Column, threshold: float
 
     @F.arrow_udf(MATCH)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hasher = Hasher()
         for texts in batches:
-            yield pa.array([[m for i in indexes for m in i.leaks(t.as_py(), threshold, overlap)] for t in texts], _MATCH)
+            rows = [[] for _ in range(len(texts))]
+            for first, data, offsets in portions(pc.utf8_lower(texts)):
+                hashes, _, _, edges = hasher.words(data, offsets, ALPHANUMERIC)
+                for index in indexes:
+                    for row, matches in index.leaks(hashes, edges, threshold, overlap).items():
+                        rows[first + row] += matches
+            yield pa.array(rows, _MATCH)
 
     return leaks(F.col(text) if isinstance(text, str) else text)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuecast.llm import decontamination, mixing, sharding, simhash, toxicity
+from valuecast.llm import class_lm, decontamination, language, mixing, sharding, simhash, toxicity, vectors
 from valuecast.llm.common import read, stored, word_count
 
 
@@ -67,3 +67,26 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; one fifth of the documents is held out of the training."""
+    docs = read(spark, tables_dir, "documents")
+    model = language.fit_languages(docs.where(fold_of(5) != 0))
+    found = docs.select("doc_id", (fold_of(5) == 0).alias("held_out"), language.identify_language(model, "text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a class bigram model that has not seen one seventh of them."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = class_lm.fit_class_model(docs.where(fold_of(7) != 2))
+    scored = class_lm.score_texts(model, docs.withColumn("held_out", fold_of(7) == 2))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product with every twentieth one."""
+    rows = vectors.usable_vectors(read(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    return vectors.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=20)

@@ -9,7 +9,6 @@ do not count, and the sum of weights is divided by a slow function of the text's
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,10 +17,12 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuecast.llm.common import stored, uniform
+from valuecast.llm.hashing import utf8
 
 # Insults that count before any label is seen.
 INSULTS = (
@@ -36,22 +37,40 @@ EXCEPTIONS = (
     "circus clown", "clown fish", "trash bag", "trash bin", "trash can", "trash collection", "trash folder", "pond scum",
 )
 
-# Letters of other scripts that look like Latin ones, and digits that stand in for letters.
-# Small L, capital I and the digit 1 look alike and fold to one letter.
+# Letters of other scripts that look like Latin ones.
 LOOK_ALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ѕ": "s", "ј": "j",
     "к": "k", "м": "m", "т": "t", "н": "h", "в": "b", "α": "a", "ε": "e", "ο": "o", "ρ": "p", "ι": "i",
     "κ": "k", "ν": "v", "τ": "t", "υ": "u", "ı": "i", "ɡ": "g", "ո": "n",
-    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "l": "i",
 }
-_FOLD = str.maketrans(LOOK_ALIKES)
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Digits and signs that stand in for letters. Small L, capital I and the digit 1 look alike and fold to one letter.
+STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "l": "i"}
+_TABLE = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
+for _sign, _letter in STAND_INS.items():
+    _TABLE[ord(_sign)] = ord(_letter)
+_LEADS = np.isin(np.arange(256), [letter.encode()[0] for letter in LOOK_ALIKES])
 PREFIXES = (4, 5, 6, 7, 8)
 
 
-def fold(text: str | None) -> list[str]:
-    """Folded words of a text: runs of letters after look-alikes are replaced."""
-    return _LETTERS.findall(text.lower().translate(_FOLD)) if text else []
+def fold(texts: pa.Array) -> Iterator[tuple[str, int]]:
+    """Folded texts with their number of words.
+
+    A folded text has a space for everything but letters, one more at both ends, and a
+    character for every UTF-8 byte, so that matching needs no decoding.
+    """
+    texts = pc.utf8_lower(texts)
+    if _LEADS[utf8(texts)[0]].any():
+        for letter, latin in LOOK_ALIKES.items():
+            texts = pc.replace_substring(texts, letter, latin)
+    data, offsets = utf8(texts)
+    data = _TABLE[data]
+    begins = np.r_[0, np.cumsum((data != 32) & np.r_[True, data[:-1] == 32])]
+    for first, last in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        yield f" {data[first:last].tobytes().decode('latin-1')} ", int(begins[last] - begins[first])
+
+
+def fold_phrase(phrase: str) -> str:
+    return " ".join(next(fold(pa.array([phrase])))[0].split()).strip()
 
 
 def _entries(words: Iterable[str]) -> Iterator[str]:
@@ -73,22 +92,23 @@ class Lexicon:
     middle: float
 
     def matcher(self):
-        """A function from text to length-normalised weight."""
+        """A function from a folded text and its number of words to length-normalised weight."""
         automaton = ahocorasick.Automaton()
         for entry, weight in self.weights.items():
             automaton.add_word(entry, (len(entry), weight))
         for phrase in self.exceptions:
-            entry = f" {' '.join(fold(phrase))} "
+            entry = f" {fold_phrase(phrase)} "
             automaton.add_word(entry, (len(entry), None))
         automaton.make_automaton()
 
-        def density(text: str | None) -> float:
-            words = fold(text)
-            found = [(end - n + 1, end, w) for end, (n, w) in automaton.iter(f" {' '.join(words)} ")]
+        def density(text: str, words: int) -> float:
+            found = [(end - n + 1, end, w) for end, (n, w) in automaton.iter(text)]
+            if not found:
+                return 0.0
             excused = [(start, end) for start, end, w in found if w is None]
             total = sum(w for start, end, w in found
                         if w is not None and not any(a <= start and end <= b for a, b in excused))
-            return total / math.log(len(words) + math.e)
+            return total / math.log(words + math.e)
 
         return density
 
@@ -120,8 +140,8 @@ def fit_lexicon(
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = {0: Counter(), 1: Counter()}
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                seen[toxic].update(set(_entries(set(fold(text)))))
+            for (text, _), toxic in zip(fold(pa.array(batch["text"], pa.string())), batch["toxic"]):
+                seen[toxic].update(set(_entries(set(text.split(" ")))))
                 seen[toxic][""] += 1
             for toxic, counter in seen.items():
                 yield pd.DataFrame({"entry": list(counter), "toxic": toxic, "n": list(counter.values())})
@@ -137,7 +157,7 @@ def fit_lexicon(
     best = counts.where("entry != ''").withColumn("weight", weight).withColumn("evidence", F.col("bad") * weight).where(
         "weight >= 2.5 AND evidence >= 20"
     ).orderBy(F.desc("evidence"), F.desc(F.length(F.trim("entry"))), F.length("entry"), "entry").limit(entries).collect()
-    weights = {f" {' '.join(fold(word))}": INSULT_WEIGHT for word in INSULTS}
+    weights = {f" {fold_phrase(word)}": INSULT_WEIGHT for word in INSULTS}
     for row in best:
         entry = row["entry"]
         if not any(entry.startswith(known) or known.startswith(entry) for known in weights):
@@ -166,7 +186,7 @@ def density(lexicon: Lexicon, text: Column) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         match = lexicon.matcher()
         for texts in batches:
-            yield pa.array([match(t.as_py()) for t in texts], pa.float64())
+            yield pa.array([match(text, words) for text, words in fold(texts)], pa.float64())
 
     return score(text)
 
