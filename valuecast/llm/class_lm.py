@@ -110,6 +110,7 @@ def _frequent(counts: DataFrame, most: int) -> list:
     """The most frequent words: all above a count that leaves at most ``most``, ties left out."""
     step = F.floor(F.log2("n") * 16).cast("int")
     left, least = most, None
+    counts = counts.where("n > 1")  # words seen once stand for unseen ones
     for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
         if row["count"] > left:
             break

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuecast.llm import class_lm, decontamination, language, mixing, sharding, simhash, toxicity, vectors
+from valuecast.llm import (
+    class_lm, decontamination, language, mixing, sharding, simhash, suffixes, toxicity, vectors, word_windows,
+)
 from valuecast.llm.common import read, stored, word_count
 
 
@@ -90,3 +92,17 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product with every twentieth one."""
     rows = vectors.usable_vectors(read(spark, tables_dir, "embeddings"), "vec_id", "embedding")
     return vectors.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=20)
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of every document without its passages of 35 or more words that stand anywhere else."""
+    found = word_windows.remove_repeated_windows(read(spark, tables_dir, "documents"), window=35)
+    return found.select("doc_id", F.col("removal.size").alias("n_words"), F.col("removal.removed").alias("n_removed"),
+                        "removal.kept_sha256")
+
+
+def repeated_substrings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of every document without its strings of 100 or more bytes that stand earlier in the corpus."""
+    found = suffixes.remove_repeated_substrings(read(spark, tables_dir, "documents"), window=100)
+    return found.select("doc_id", F.col("removal.size").alias("n_bytes"), F.col("removal.removed").alias("n_removed"),
+                        F.col("removal.spans").alias("n_spans"), "removal.kept_sha256")
