@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valuecast.llm.common import stored
 from valuecast.llm.hashing import Hasher, mix
 
 REMOVAL = "struct<size:long,removed:long,spans:long,kept_sha256:string>"
@@ -61,8 +62,12 @@ def anchors(hasher: Hasher, prefix: np.ndarray, edges: np.ndarray, window: int,
 
 
 def repeated(df: DataFrame, column: str) -> DataFrame:
-    """Values of a column that occur more than once."""
-    return df.groupBy(column).count().where("count > 1").select(column)
+    """Values of a column that occur more than once.
+
+    They are written first, so that a join with them has plain exchanges on both sides and
+    Spark can split the partition of a value that very many rows share.
+    """
+    return stored(df.groupBy(column).count().where("count > 1").select(column))
 
 
 def by_document(df: DataFrame, **fields: str | Column) -> DataFrame:

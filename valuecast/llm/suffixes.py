@@ -158,8 +158,8 @@ def repeated_substrings(docs: DataFrame, window: int = 100, gram: int = 32) -> D
         "NOT (doc_id <=> one.doc_id AND start = one.start)"
     ).select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("width") + window).alias("last"))
     # The first of each kind meets the other kinds; very common anchors are dealt in pieces.
-    many = kinds.groupBy("gram").count().where("count > 1").select(
-        "gram", F.ceil(F.col("count") / PIECE).cast("int").alias("pieces"))
+    many = stored(kinds.groupBy("gram").count().where("count > 1").select(
+        "gram", F.ceil(F.col("count") / PIECE).cast("int").alias("pieces")))
     mixed = kinds.join(many, "gram").select(
         "one.*", "gram", "pieces", F.pmod(F.xxhash64("one.doc_id", "one.start"), F.col("pieces")).cast("int").alias("piece"))
 
