@@ -71,7 +71,8 @@ def exchange_classes(pairs: np.ndarray, classes: int, fixed: int, rounds: int =
             between[old] -= after
             between[:, old] -= before
             between[old, old] -= itself
-            rows, columns, diagonal = between.sum(axis=1), between.sum(axis=0), np.diag(between)
+            # Class totals keep the word's neighbours, wherever the word itself goes.
+            rows, columns, diagonal = between.sum(axis=1) + before, between.sum(axis=0) + after, np.diag(between)
             out, into = after.sum() + itself, before.sum() + itself
             gain = (f(between + after) - f(between)).sum(axis=1) + (f(between + before[:, None]) - f(between)).sum(axis=0)
             gain += f(diagonal + after + before + itself) + f(diagonal) - f(diagonal + after) - f(diagonal + before)
