@@ -63,3 +63,15 @@ def test_version_numbers_compare_as_integers(spark):
     assert nxt == {"d": "V_11", "e": "V_4", "new": "V_1"}
     latest = {r.dataset_name: r.version_name for r in latest_versions(catalog).collect()}
     assert latest == {"d": "V_10", "e": "V_03"}
+
+
+def test_appends_at_once_are_all_kept(spark, scratch_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from valuecast.sources.workspace import Workspace
+
+    ws = Workspace(spark, scratch_dir)
+    assert ws.read_if_exists("facts") is None
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda i: ws.append(spark.range(i, i + 1), "facts"), range(16)))
+    assert sorted(r["id"] for r in ws.read("facts").collect()) == list(range(16))

@@ -16,10 +16,13 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+# Each append writes a folder of its own, so jobs that append at once never share one.
+ENTRY = "entry-"
 WORKSPACE_SETTING = "valuecast.workspace.dir"
 
 
@@ -84,11 +87,16 @@ class Workspace:
         except AnalysisException:
             return False
 
+    def _files(self, name: str) -> str:
+        """Where a table's files are: the folders of its appends, or the table folder itself."""
+        entries = f"{self.table_path(name)}/{ENTRY}*"
+        return entries if self.exists(entries) else self.table_path(name)
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        return self.spark.read.parquet(self._files(name))
 
     def read_if_exists(self, name: str) -> DataFrame | None:
-        path = self.table_path(name)
+        path = self._files(name)
         return self.spark.read.parquet(path) if self.exists(path) else None
 
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
@@ -98,9 +106,9 @@ class Workspace:
         return self.spark.read.parquet(path)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
-        path = self.table_path(name)
-        df.write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
+        """Add rows to a table that is only ever appended to, and return all of its rows."""
+        df.write.parquet(f"{self.table_path(name)}/{ENTRY}{uuid.uuid4().hex}")
+        return self.read(name)
 
     def write_once(self, df: DataFrame, name: str) -> bool:
         """Write ``df`` only if the table does not exist yet; return whether it was written."""
