@@ -25,6 +25,17 @@ def test_feature_refresh_survives_stop_and_restart(spark, odd, scratch_dir):
     assert_same(out, duckdb_result(odd, CUSTOMER_FEATURE_VIEW_SQL))
 
 
+def test_feature_refresh_retires_every_placeholder_of_a_bucket(spark, sf001, scratch_dir):
+    """When every customer has a snapshot, no row without behaviour stays."""
+    ws = Workspace(spark, os.path.join(scratch_dir, "ws"))
+    landing = os.path.join(scratch_dir, "landing")
+    behavior = spark.read.parquet(os.path.join(sf001, "purchase_behavior.parquet"))
+    behavior.coalesce(1).write.parquet(landing)
+    customers = spark.read.parquet(os.path.join(sf001, "customers.parquet")).join(behavior, "customer_id", "left_semi")
+    out = fr.refresh_features(spark, ws, customers, fr.behavior_stream(spark, landing))
+    assert out.count() == customers.join(behavior, "customer_id").count()
+
+
 def test_monitor_stream_counts_copies_once_across_restarts(spark, odd, scratch_dir):
     ws = Workspace(spark, os.path.join(scratch_dir, "ws"))
     landing = os.path.join(scratch_dir, "landing")

@@ -85,8 +85,10 @@ class FeatureRefresh:
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
         if not buckets:
             return
-        current = spark.read.parquet(self.placeholders).where(F.col("bucket").isin(buckets))
-        kept = current.join(touched.select("customer_id"), "customer_id", "left_anti").checkpoint(eager=True)
+        current = spark.read.parquet(self.placeholders).where(F.col("bucket").isin(buckets) & F.col("customer_id").isNotNull())
+        kept = current.join(touched.select("customer_id"), "customer_id", "left_anti")
+        # A row without a customer stands for each touched bucket, so that one left empty is overwritten too.
+        kept = kept.unionByName(touched.select("bucket").distinct(), allowMissingColumns=True).checkpoint(eager=True)
         (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.placeholders))
 
@@ -100,7 +102,7 @@ class FeatureRefresh:
 
     def result(self) -> DataFrame:
         """The current feature view: placeholders plus the rows of every processed batch."""
-        out = self.spark.read.parquet(self.placeholders).select(*FEATURE_VIEW_COLUMNS)
+        out = self.spark.read.parquet(self.placeholders).where("customer_id IS NOT NULL").select(*FEATURE_VIEW_COLUMNS)
         if self.ws.exists(self.pairs):
             out = out.unionByName(self.spark.read.parquet(self.pairs).select(*FEATURE_VIEW_COLUMNS))
         return out
