@@ -180,7 +180,7 @@ def baseline_profile(spark: SparkSession, baseline: DataFrame, features: Sequenc
     return profile.select(
         "feature", "bin",
         F.col("baseline_count").cast("long").alias("baseline_count"),
-        F.coalesce(F.col("baseline_count") / total, F.lit(0.0)).alias("baseline_share"),
+        F.coalesce(F.try_divide(F.col("baseline_count").cast("double"), total), F.lit(0.0)).alias("baseline_share"),
     )
 
 
@@ -254,7 +254,6 @@ def categorical_drift(current: DataFrame, baseline: DataFrame,
                       features: Sequence[str] = CATEGORICAL_DRIFT_FEATURES, ts: str = "behavior_updated_at") -> DataFrame:
     """PSI and Jensen-Shannon divergence of category shares per day window and feature."""
     profile = categorical_profile(baseline, features)
-    profile = small_copy(current.sparkSession, profile, limit=CATEGORY_PROFILE_LIMIT)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("category")) for f in features
     ])).alias("_v")
@@ -268,16 +267,6 @@ def categorical_drift(current: DataFrame, baseline: DataFrame,
     return _drift_from_counts(counts, profile, ["window_start"], "category")
 
 
-# Largest categorical profile brought to the driver; larger ones stay distributed.
-CATEGORY_PROFILE_LIMIT = 100_000
-
-
-def small_copy(spark: SparkSession, df: DataFrame, limit: int | None = None) -> DataFrame:
-    """A local copy of a small result so later stages do not recompute it.
-
-    Without ``limit`` the caller has a proven size bound. With one, the rows
-    are counted first and a larger result stays a distributed DataFrame.
-    """
-    if limit is not None and df.count() > limit:
-        return df
+def small_copy(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A local copy of a result with a proven size bound, so later stages do not recompute it."""
     return spark.createDataFrame(df.collect(), df.schema)
