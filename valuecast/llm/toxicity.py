@@ -58,15 +58,16 @@ def fold(texts: pa.Array) -> Iterator[tuple[str, int]]:
     A folded text has a space for everything but letters, one more at both ends, and a
     character for every UTF-8 byte, so that matching needs no decoding.
     """
-    texts = pc.utf8_lower(texts)
-    if _LEADS[utf8(texts)[0]].any():
-        for letter, latin in LOOK_ALIKES.items():
-            texts = pc.replace_substring(texts, letter, latin)
-    data, offsets = utf8(texts)
-    data = _TABLE[data]
-    begins = np.r_[0, np.cumsum((data != 32) & np.r_[True, data[:-1] == 32])]
-    for first, last in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        yield f" {data[first:last].tobytes().decode('latin-1')} ", int(begins[last] - begins[first])
+    for first in range(0, len(texts), 256):  # a few texts at a time, to keep the buffers small
+        part = pc.utf8_lower(texts.slice(first, 256))
+        if _LEADS[utf8(part)[0]].any():
+            for letter, latin in LOOK_ALIKES.items():
+                part = pc.replace_substring(part, letter, latin)
+        data, offsets = utf8(part)
+        data = _TABLE[data]
+        begins = np.r_[0, np.cumsum((data != 32) & np.r_[True, data[:-1] == 32], dtype=np.int32)]
+        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            yield f" {data[start:end].tobytes().decode('latin-1')} ", int(begins[end] - begins[start])
 
 
 def fold_phrase(phrase: str) -> str:
@@ -141,10 +142,16 @@ def fit_lexicon(
         for batch in batches:
             seen = {0: Counter(), 1: Counter()}
             for (text, _), toxic in zip(fold(pa.array(batch["text"], pa.string())), batch["toxic"]):
-                seen[toxic].update(set(_entries(set(text.split(" ")))))
+                seen[toxic].update(set(_entries(set(text.split()))))
                 seen[toxic][""] += 1
+                if len(seen[toxic]) > 100_000:
+                    yield counted(toxic, seen[toxic])
+                    seen[toxic].clear()
             for toxic, counter in seen.items():
-                yield pd.DataFrame({"entry": list(counter), "toxic": toxic, "n": list(counter.values())})
+                yield counted(toxic, counter)
+
+    def counted(toxic: int, counter: Counter) -> pd.DataFrame:
+        return pd.DataFrame({"entry": list(counter), "toxic": toxic, "n": list(counter.values())})
 
     counts = sample.mapInPandas(count, "entry string, toxic int, n long").groupBy("entry").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
