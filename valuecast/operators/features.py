@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from valuecast.config import JOINED_COLUMNS
-from valuecast.functions.columns import days_between, round_half_away, safe_divide
+from valuecast.functions.columns import days_between, ntz_literal, round_half_away, safe_divide
+from valuecast.operators.asof import expand_match, latest_as_of
 
 CUSTOMER_COLUMNS = [
     "customer_id", "age", "gender", "state", "annual_income",
@@ -83,6 +86,31 @@ def customer_feature_rows(customers: DataFrame, behavior: DataFrame) -> DataFram
     return derive_customer_features(join_customer_behavior(customers, behavior))
 
 
+def newest_feature_rows(customers: DataFrame, behavior: DataFrame, asof: dt.datetime, key: str = "customer_id") -> DataFrame:
+    """Per customer, the feature-view row of the newest snapshot at or before ``asof``.
+
+    Rows of equal snapshot time are settled by the greatest customer update time, order
+    value, monthly value and then the whole row, NULLs lowest. Each of these columns belongs
+    to one side, so each side is reduced to one row per customer before the join, and a
+    customer with many rows costs no more than another. Customers without an eligible
+    snapshot keep only their key.
+    """
+    c, b = _renamed(customers, behavior)
+    profile = [x for x in c.columns if x not in (key, "customer_updated_at")]
+    newest = c.withColumn("annual_income", round_half_away("annual_income", 0)).groupBy(key).agg(
+        F.max(F.struct("customer_updated_at", *profile)).alias("_profile")
+    )
+    snapshot = [x for x in b.columns if x != key]
+    latest = latest_as_of(b, [key], "behavior_updated_at", ntz_literal(asof), snapshot,
+                          ["avg_order_value", "monthly_customer_value"])
+    joined = expand_match(newest.join(latest, key, "left"), snapshot)
+    had_snapshot = F.col("behavior_updated_at").isNotNull()
+    rows = joined.select(
+        key, *[F.when(had_snapshot, F.col("_profile")[x]).alias(x) for x in ["customer_updated_at", *profile]], *snapshot
+    )
+    return derive_customer_features(rows)
+
+
 def feature_input_counts(customers: DataFrame, behavior: DataFrame, key: str = "customer_id") -> DataFrame:
     """Row counts of the feature job's input without materialising the join.
 

@@ -31,6 +31,7 @@ from valuecast.operators.features import (
     CUSTOMER_COLUMNS,
     customer_feature_rows,
     join_customer_behavior,
+    newest_feature_rows,
 )
 from valuecast.functions.columns import ntz_literal
 from valuecast.plans.reports import report
@@ -217,12 +218,10 @@ FROM s LEFT JOIN m ON s.customer_id = m.customer_id AND s.asof_date = m.asof_dat
 def training_set(spark: SparkSession, tables_dir: str, asof: dt.datetime = DEFAULT_ASOF,
                  rows: DataFrame | None = None) -> DataFrame:
     """One row per customer: its newest feature-view row at or before ``asof``, carried whole."""
-    entities = None
     if rows is None:
-        # The feature view holds every customer key, so the spine reads only the customer keys.
-        rows = feature_rows(spark, tables_dir)
-        entities = read_table(spark, tables_dir, "customers", [ENTITY_KEY])
-    pit = point_in_time_rows(rows, [ENTITY_KEY], "behavior_updated_at", asof, TRAINING_TIE_BREAKERS, entities)
+        pit = newest_feature_rows(*_inputs(spark, tables_dir), asof).withColumn("asof_date", ntz_literal(asof))
+    else:
+        pit = point_in_time_rows(rows, [ENTITY_KEY], "behavior_updated_at", asof, TRAINING_TIE_BREAKERS)
     return pit.select(ENTITY_KEY, "asof_date", *[c for c in FEATURE_VIEW_COLUMNS if c != ENTITY_KEY])
 
 
