@@ -1,4 +1,4 @@
-"""Column helpers: seeded integers, exact ratio rounding, time-zone-free literals."""
+"""Column helpers: seeded hashes, exact ratio rounding, time-zone-free literals."""
 
 from __future__ import annotations
 
@@ -6,14 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from valuecast.functions.columns import ntz_literal, ratio_round_half_away, seeded_hash32, uniform_int
-
-
-def test_uniform_int_includes_both_bounds_and_is_repeatable(spark):
-    df = spark.range(5000).select(uniform_int(7, "age", "id", 18, 70).alias("v"))
-    values = [r.v for r in df.collect()]
-    assert min(values) == 18 and max(values) == 70
-    assert values == [r.v for r in df.collect()]
+from valuecast.functions.columns import ntz_literal, ratio_round_half_away, seeded_hash32
 
 
 def test_seeded_hash_is_the_md5_prefix(spark):

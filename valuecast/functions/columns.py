@@ -52,13 +52,6 @@ def seeded_hash32(seed: int, key: str | Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 
-def uniform_int(seed: int, name: str, row_id: str | Column, low: int, high: int) -> Column:
-    """Deterministic integer in [low, high], both bounds included, from a seeded md5 hash."""
-    text = F.concat(F.lit(f"{seed}:{name}:"), col(row_id).cast("string"))
-    h = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
-    return F.lit(low) + F.pmod(h, F.lit(high - low + 1))
-
-
 def ntz_literal(value) -> Column:
     """A ``timestamp_ntz`` literal of a naive datetime, independent of any time zone setting."""
     return F.expr(f"TIMESTAMP_NTZ '{value.strftime('%Y-%m-%d %H:%M:%S.%f')}'")
