@@ -27,6 +27,14 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# An error about unknown categories lists at most this many.
+MOST_NAMED = 50
+
+
+class UnknownCategoryError(ValueError):
+    """Rows hold category values that the fitted encoders do not know."""
+
+
 def fit_ranges(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
     """Minimum and maximum of each feature's non-null values."""
     row = df.agg(
@@ -60,6 +68,20 @@ def ordinal(feature: str, levels: Sequence[str]) -> Column:
     return F.when(pos > 0, pos - 1).cast("long")
 
 
+def unknown_categories(rows: DataFrame, known: DataFrame, features: Sequence[str], key: str = "customer_id") -> DataFrame:
+    """Values of ``features`` in ``rows`` that ``known`` (feature, value) lacks, with their rows and distinct keys.
+
+    Values are compared exactly; NULL is missing, never unknown.
+    """
+    values = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features]))
+    return (
+        rows.select(F.col(key).alias("_key"), values).where("value IS NOT NULL")
+        .groupBy("feature", "value")
+        .agg(F.count(F.lit(1)).cast("long").alias("row_count"), F.countDistinct("_key").cast("long").alias("customer_count"))
+        .join(known, ["feature", "value"], "left_anti")
+    )
+
+
 def sentinel_pair(value: Column, low: float, high: float) -> tuple[Column, Column]:
     """The value twice, NULL filled with ``low`` in one copy and ``high`` in the other."""
     return F.coalesce(value, F.lit(low)), F.coalesce(value, F.lit(high))
@@ -80,17 +102,19 @@ class _EncoderParams(Params):
                             typeConverter=TypeConverters.toListString)
     ordinalLevels = Param(Params._dummy(), "ordinalLevels", "JSON object: ordinal feature to its level order",
                           typeConverter=TypeConverters.toString)
+    strict = Param(Params._dummy(), "strict", "refuse rows with unknown categories instead of encoding them as missing",
+                   typeConverter=TypeConverters.toBoolean)
 
     def __init__(self):
         super().__init__()
-        self._setDefault(numericCols=[], categoricalCols=[], ordinalLevels="{}")
+        self._setDefault(numericCols=[], categoricalCols=[], ordinalLevels="{}", strict=False)
 
 
 class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fit scaling, one-hot and ordinal encoders on training rows."""
 
     @keyword_only
-    def __init__(self, *, numericCols=None, categoricalCols=None, ordinalLevels=None):
+    def __init__(self, *, numericCols=None, categoricalCols=None, ordinalLevels=None, strict=None):
         super().__init__()
         self._set(**self._input_kwargs)
 
@@ -111,7 +135,7 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
                    typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, fitted=None, numericCols=None, categoricalCols=None, ordinalLevels=None):
+    def __init__(self, *, fitted=None, numericCols=None, categoricalCols=None, ordinalLevels=None, strict=None):
         super().__init__()
         self._setDefault(fitted="{}")
         self._set(**self._input_kwargs)
@@ -142,5 +166,21 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
         """The input feature an encoded column comes from."""
         return encoded.split("__", 1)[0]
 
+    def refuse_unknown(self, dataset: DataFrame) -> None:
+        """Raise UnknownCategoryError, naming the values, if ``dataset`` holds categories not seen in fitting."""
+        known = self.state()["categories"] | json.loads(self.getOrDefault(self.ordinalLevels))
+        found = [F.when(~F.col(f).isin(list(values)), F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")))
+                 for f, values in known.items()]
+        if not found:
+            return
+        unknown = dataset.select(F.explode(F.array_compact(F.array(*found))).alias("u")).select("u.*").distinct()
+        named = unknown.orderBy("feature", "value").limit(MOST_NAMED + 1).collect()
+        if named:
+            more = " and more" if len(named) > MOST_NAMED else ""
+            raise UnknownCategoryError(
+                "unknown categories: " + ", ".join(f"{r.feature}={r.value!r}" for r in named[:MOST_NAMED]) + more)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.getOrDefault(self.strict):
+            self.refuse_unknown(dataset)
         return dataset.withColumns(dict(self.encoded_columns()))

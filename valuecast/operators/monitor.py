@@ -104,28 +104,52 @@ def performance(rows: DataFrame, ts: str = "behavior_updated_at", y: str = "mont
     )
 
 
-def segment_performance(rows: DataFrame, segment: str = "gender", ts: str = "behavior_updated_at",
+def segment_performance(rows: DataFrame, segments: Sequence[str] = ("gender",), ts: str = "behavior_updated_at",
                         y: str = "monthly_customer_value", p: str = "prediction") -> DataFrame:
-    """Accuracy per day window overall ('all') and per exact segment value.
+    """Accuracy per day window overall ('all') and per exact value of each segment column.
 
-    A rollup over (window, segment) yields both levels in one aggregation;
-    ``grouping`` tells the overall row from the segment whose value is NULL.
+    Grouping sets yield all levels in one aggregation; ``grouping`` tells a column that a
+    level does not use from one whose value is NULL.
     """
-    agg = with_day_window(rows, ts).rollup("window_start", segment).agg(
-        F.grouping(segment).alias("_overall"),
-        F.grouping("window_start").alias("_grand"),
+    sets = [["window_start"], *[["window_start", s] for s in segments]]
+    agg = with_day_window(rows, ts).groupingSets(sets, "window_start", *segments).agg(
+        *[F.grouping(s).alias(f"_unused{i}") for i, s in enumerate(segments)],
         F.count(F.lit(1)).cast("long").alias("row_count"),
         n_pairs(y, p).alias("n_pairs"),
         *regression_metrics(y, p),
     )
-    return agg.where(F.col("_grand") == 0).select(
+    used = [F.col(f"_unused{i}") == 0 for i in range(len(segments))]
+    return agg.select(
         "window_start",
-        F.when(F.col("_overall") == 1, F.lit("all")).otherwise(F.lit(segment)).alias("segment_column"),
-        F.when(F.col("_overall") == 1, F.lit(None).cast("string")).otherwise(F.col(segment).cast("string")).alias("segment_value"),
+        F.coalesce(*[F.when(u, F.lit(s)) for u, s in zip(used, segments)], F.lit("all")).alias("segment_column"),
+        F.coalesce(*[F.when(u, F.col(s).cast("string")) for u, s in zip(used, segments)], F.lit(None).cast("string"))
+        .alias("segment_value"),
         "row_count", "n_pairs", "mae", "mape", "r2",
     )
 
 
+def segment_accuracy(rows: DataFrame, segments: Sequence[str], version: str = "model_version",
+                     y: str = "monthly_customer_value", p: str = "prediction") -> DataFrame:
+    """Accuracy per model version: overall, per value of each segment column, and per combination of all.
+
+    ``level`` names the columns a row is about, joined by '+', or 'all'; the others are NULL.
+    ``mae_ratio`` compares the error with the version's overall one. Values are compared
+    exactly, and NULL is a segment of its own.
+    """
+    levels = [[], *[[s] for s in segments], *([list(segments)] if len(segments) > 1 else [])]
+    agg = rows.groupingSets([[version, *level] for level in levels], version, *segments).agg(
+        F.concat_ws("+", *[F.when(F.grouping(s) == 0, F.lit(s)) for s in segments]).alias("_level"),
+        F.count(F.lit(1)).cast("long").alias("row_count"),
+        n_pairs(y, p).alias("n_pairs"),
+        *regression_metrics(y, p),
+    )
+    overall = F.max(F.when(F.col("_level") == "", F.col("mae"))).over(Window.partitionBy(version))
+    return agg.select(
+        version, F.when(F.col("_level") == "", "all").otherwise(F.col("_level")).alias("level"), *segments,
+        "row_count", "n_pairs", "mae", "mape", "r2", F.when(overall != 0, F.col("mae") / overall).alias("mae_ratio"),
+    )
+
+
 # Numeric profiles -----------------------------------------------------------
 
 def numeric_ranges(baseline: DataFrame, features: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:

@@ -19,6 +19,7 @@ from valuecast.config import (
     MAIN_MODEL,
     NUM_TRIALS,
     NUMERIC_FEATURES,
+    ORDINAL_FEATURES,
     SPLIT_SEED,
     TARGET,
     TEST_SIZE,
@@ -35,6 +36,7 @@ from valuecast.operators.encoders import (
     scaled,
     sentinel_pair,
     sentinels_for,
+    unknown_categories,
 )
 from valuecast.operators.models import FittedModel, default_encoder, register_versions, registered_location
 from valuecast.operators.registry import best_versions, live_version, record_promotions
@@ -155,6 +157,34 @@ SELECT customer_id, CAST(CASE loyalty_tier WHEN 'low' THEN 0 WHEN 'medium' THEN
 """
 
 
+def unseen_category_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gender and loyalty values of the feature view that encoders fitted on the training part do not know.
+
+    Scoring encodes them as missing; ``batch_scoring_run(strict=True)`` refuses them.
+    """
+    genders = split_rows(spark, tables_dir).where(~F.col("is_validation") & F.col("gender").isNotNull()).select(
+        F.lit("gender").alias("feature"), F.col("gender").alias("value")).distinct()
+    levels = spark.createDataFrame([(f, v) for f, values in ORDINAL_FEATURES.items() for v in values],
+                                   "feature string, value string")
+    return unknown_categories(feature_rows(spark, tables_dir), genders.union(levels), ["gender", *ORDINAL_FEATURES], ENTITY_KEY)
+
+
+UNSEEN_CATEGORY_CHECK_SQL = f"""
+WITH known AS (
+  SELECT 'gender' AS feature, gender AS value FROM ({LABELLED_TRAINING_ROWS_SQL}) WHERE {_HASH_SQL} >= 0.2 * 4294967296
+  UNION SELECT 'loyalty_tier', unnest(['low', 'medium', 'high'])
+),
+seen AS (
+  SELECT 'gender' AS feature, gender AS value, customer_id FROM ({FEATURE_VIEW_SQL})
+  UNION ALL SELECT 'loyalty_tier', loyalty_tier, customer_id FROM ({FEATURE_VIEW_SQL})
+)
+SELECT feature, value, count(*) AS row_count, count(DISTINCT customer_id) AS customer_count
+FROM seen WHERE value IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM known WHERE known.feature = seen.feature AND known.value = seen.value)
+GROUP BY 1, 2
+"""
+
+
 def encode_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each nullable numeric feature twice, NULLs filled strictly below and above its range."""
     rows = labelled(spark, tables_dir).cache()
@@ -357,12 +387,13 @@ def explain_promoted(spark: SparkSession, tables_dir: str, winners: DataFrame, n
 PREDICTION_COLUMNS = FEATURE_VIEW_COLUMNS + ["prediction"]
 
 
-def batch_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_scoring_run(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Inference job: score every feature-view row with the live version of the main model.
 
     Overwrites the predictions table, keeps the first run as the scoring
     baseline, and records the scoring version. Without a live version it
-    writes nothing and returns no rows.
+    writes nothing and returns no rows. With ``strict``, categories that the
+    model's encoders do not know stop the job before it scores anything.
     """
     ws = Workspace.for_input(spark, tables_dir)
     live = live_model(spark, ws)
@@ -372,6 +403,8 @@ def batch_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         report(spark, ws, "batch_scoring_run", "skipped", "no live version of " + MAIN_MODEL)
         return rows.withColumn("prediction", F.lit(None).cast("double")).select(*PREDICTION_COLUMNS).limit(0)
     version, model = live
+    if strict:
+        model.encoder.refuse_unknown(rows)
     scored = model.predict(rows).select(*PREDICTION_COLUMNS)
     stored = ws.overwrite(scored.withColumn("model_version", F.lit(version)), PREDICTIONS)
     ws.write_once(stored, SCORING_BASELINE)

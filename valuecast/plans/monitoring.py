@@ -7,6 +7,7 @@ scoring date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,7 +154,7 @@ FROM {_MAIN} WHERE behavior_updated_at IS NOT NULL GROUP BY 1
 def monitor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily accuracy of the main model overall and per exact gender value."""
     rows = _main(spark, tables_dir, ["prediction_id", "model_name", "behavior_updated_at", "gender", P, Y])
-    return m.segment_performance(rows, "gender")
+    return m.segment_performance(rows, ["gender"])
 
 
 MONITOR_SEGMENTS_SQL = f"""
@@ -168,6 +169,35 @@ FROM {_MAIN} WHERE behavior_updated_at IS NOT NULL GROUP BY 1, 3
 """
 
 
+def segment_accuracy_report(spark: SparkSession, tables_dir: str,
+                            segments: Sequence[str] = ("gender", "loyalty_tier")) -> DataFrame:
+    """Where each version of the main model is weak: accuracy per segment against the version's own average."""
+    rows = _main(spark, tables_dir, ["prediction_id", "model_name", "model_version", *segments, P, Y])
+    return m.segment_accuracy(rows, segments)
+
+
+def _segment_accuracy_sql(level: str, gender: str, tier: str) -> str:
+    keys = ", ".join(["model_version", *[c for c in (gender, tier) if c != "CAST(NULL AS VARCHAR)"]])
+    return f"""
+SELECT model_version, '{level}' AS level, {gender} AS gender, {tier} AS loyalty_tier, count(*) AS row_count,
+       count(*) FILTER (WHERE {_PAIRS}) AS n_pairs, avg({_ABS}) FILTER (WHERE {_PAIRS}) AS mae,
+       avg({_APE}) FILTER (WHERE {_PAIRS}) AS mape, {_r2_sql("r2", "")}
+FROM {_MAIN} GROUP BY {keys}"""
+
+
+_NO_SEGMENT = "CAST(NULL AS VARCHAR)"
+SEGMENT_ACCURACY_REPORT_SQL = f"""
+WITH s AS ({" UNION ALL ".join([
+    _segment_accuracy_sql("all", _NO_SEGMENT, _NO_SEGMENT),
+    _segment_accuracy_sql("gender", "gender", _NO_SEGMENT),
+    _segment_accuracy_sql("loyalty_tier", _NO_SEGMENT, "loyalty_tier"),
+    _segment_accuracy_sql("gender+loyalty_tier", "gender", "loyalty_tier"),
+])})
+SELECT s.*, s.mae / nullif(a.mae, 0) AS mae_ratio
+FROM s JOIN (SELECT model_version, mae FROM s WHERE level = 'all') a USING (model_version)
+"""
+
+
 BASELINE_PROFILE_TABLE = "prediction_baseline_profile"
 
 
@@ -402,7 +432,7 @@ def model_monitoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The four tables are independent: their jobs run side by side.
     writes = {
         "monitor_baseline_profile": lambda: m.baseline_profile(spark, baseline),
-        "monitor_segments": lambda: m.segment_performance(rows, "gender"),
+        "monitor_segments": lambda: m.segment_performance(rows, ["gender"]),
         "monitor_drift_numeric": lambda: m.numeric_drift(spark, rows, baseline),
         "monitor_drift_categorical": lambda: m.categorical_drift(rows, baseline),
     }

@@ -53,7 +53,7 @@ def _monitoring(spark, tables_dir, settings) -> int:
     baseline = ws.read_if_exists(modelling.SCORING_BASELINE)
     baseline = predictions if baseline is None else baseline
     daily = ws.overwrite(m.performance(predictions), "scored_monitor_daily")
-    ws.overwrite(m.segment_performance(predictions, "gender"), "scored_monitor_segments")
+    ws.overwrite(m.segment_performance(predictions, ["gender"]), "scored_monitor_segments")
     ws.overwrite(m.numeric_drift(spark, predictions, baseline), "scored_monitor_drift_numeric")
     ws.overwrite(m.categorical_drift(predictions, baseline), "scored_monitor_drift_categorical")
     return daily.count()

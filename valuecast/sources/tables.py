@@ -72,6 +72,15 @@ SCHEMAS: dict[str, dict[str, T.DataType]] = {
         "row_count": T.LongType(),
         "location": T.StringType(),
     },
+    "training_rows": {
+        "dataset_id": T.LongType(),
+        "customer_id": T.LongType(),
+        "asof_date": T.TimestampNTZType(),
+        "behavior_updated_at": T.TimestampNTZType(),
+        "avg_order_value": T.DoubleType(),
+        "purchase_frequency": T.DoubleType(),
+        "monthly_customer_value": T.DoubleType(),
+    },
     "subscribers": {
         "subscriber_id": T.LongType(),
         "age": T.LongType(),
