@@ -387,6 +387,14 @@ def explain_promoted(spark: SparkSession, tables_dir: str, winners: DataFrame, n
 PREDICTION_COLUMNS = FEATURE_VIEW_COLUMNS + ["prediction"]
 
 
+def store_predictions(spark: SparkSession, ws: Workspace, scored: DataFrame, version: str) -> DataFrame:
+    """Overwrite the predictions table, keep the first run as the baseline, and report version and row count."""
+    stored = ws.overwrite(scored.select(*PREDICTION_COLUMNS).withColumn("model_version", F.lit(version)), PREDICTIONS)
+    ws.write_once(stored, SCORING_BASELINE)
+    report(spark, ws, "batch_scoring_run", f"row_count {version}", stored.count())
+    return stored.select(*PREDICTION_COLUMNS)
+
+
 def batch_scoring_run(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Inference job: score every feature-view row with the live version of the main model.
 
@@ -405,11 +413,7 @@ def batch_scoring_run(spark: SparkSession, tables_dir: str, strict: bool = False
     version, model = live
     if strict:
         model.encoder.refuse_unknown(rows)
-    scored = model.predict(rows).select(*PREDICTION_COLUMNS)
-    stored = ws.overwrite(scored.withColumn("model_version", F.lit(version)), PREDICTIONS)
-    ws.write_once(stored, SCORING_BASELINE)
-    report(spark, ws, "batch_scoring_run", f"row_count {version}", stored.count())
-    return stored.select(*PREDICTION_COLUMNS)
+    return store_predictions(spark, ws, model.predict(rows), version)
 
 
 # The stand-in model used to check scoring and explanations ---------------------------

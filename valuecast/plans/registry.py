@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from valuecast.config import TUNING_METRIC, TUNING_MODE
 from valuecast.operators.registry import best_versions, flatten_versions, record_promotions
+from valuecast.plans.promoted import explain_versions
 from valuecast.plans.reports import report
 from valuecast.sources.tables import read_table
 from valuecast.sources.workspace import Workspace
@@ -72,16 +73,15 @@ def model_promotion(spark: SparkSession, tables_dir: str, metric: str = TUNING_M
                     explain_rows: int = 100) -> DataFrame:
     """Promotion job: per model, the best version by percentage error, appended to the promotions table.
 
-    The winning version of the main model is explained on the first training
-    rows when its fitted model is stored in this workspace.
+    Every winning version is explained on the first training rows.
     """
     ws = Workspace.for_input(spark, tables_dir)
     winners = best_versions(read_table(spark, tables_dir, "model_versions"), metric, mode).cache()
     promotions = record_promotions(spark, winners, ws.read_if_exists(PROMOTIONS))
     ws.append(promotions.coalesce(1), PROMOTIONS)
-    from valuecast.plans.modelling import explain_promoted
-    explained = explain_promoted(spark, tables_dir, winners, explain_rows)
-    report(spark, ws, "model_promotion", "explained_rows", explained)
+    explained = explain_versions(spark, tables_dir, winners, explain_rows)
+    report(spark, ws, "model_promotion", "explained_rows",
+           0 if explained is None else explained.select("model_name", "customer_id").distinct().count())
     return winners
 
 
