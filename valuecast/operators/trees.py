@@ -7,8 +7,8 @@ ensemble is a base value plus the sum of its trees.
 
 Scoring and explaining run per partition over Arrow batches, vectorised in
 numpy over rows and trees; the trees travel as a broadcast whose size is
-bounded by ``trees * 2^(depth+1)`` nodes. Small ensembles can instead be
-compiled to a nested ``CASE`` expression that stays in whole-stage codegen.
+bounded by ``trees * 2^(depth+1)`` nodes. :func:`ensemble_expression` states a
+hand-written ensemble of a few nodes as a nested ``CASE`` expression instead.
 """
 
 from __future__ import annotations
@@ -26,11 +26,6 @@ from pyspark.sql import types as T
 
 from valuecast.functions.shipping import ship_with_tasks
 
-# Ensembles with at most this many nodes are compiled to a Spark expression. The
-# expression can be inlined several times (an aggregate over the prediction), so
-# the limit keeps generated code far below the JVM's method-size limit.
-EXPRESSION_NODE_LIMIT = 256
-
 
 @dataclass
 class Tree:
@@ -82,20 +77,6 @@ class Ensemble:
         return {"feature": feat, "threshold": thr, "missing_left": mleft, "value": val, "cover": cov,
                 "base": np.array(self.base), "n_trees": np.array(len(self.trees))}
 
-    def node_count(self) -> int:
-        """Nodes reachable from the roots (padding slots of shallow branches excluded)."""
-        total = 0
-        for t in self.trees:
-            stack = [0]
-            while stack:
-                i = stack.pop()
-                if i >= t.size:
-                    continue
-                total += 1
-                if t.feature[i] >= 0:
-                    stack += [2 * i + 1, 2 * i + 2]
-        return total
-
     def expected_value(self) -> float:
         """Base plus each tree's cover-weighted mean leaf value: the SHAP base value."""
         total = self.base
@@ -150,10 +131,8 @@ def _matrix(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
 
 def score(df: DataFrame, ensemble: Ensemble, prediction_col: str = "prediction") -> DataFrame:
     """Add the ensemble's prediction for each row; ``df`` must hold the ensemble's feature columns."""
-    if ensemble.node_count() <= EXPRESSION_NODE_LIMIT:
-        return df.withColumn(prediction_col, ensemble_expression(ensemble))
-    spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(ensemble.arrays())
+    df = df.drop(prediction_col)
+    shared = df.sparkSession.sparkContext.broadcast(ensemble.arrays())
     names = list(ensemble.features)
     out_schema = T.StructType(df.schema.fields + [T.StructField(prediction_col, T.DoubleType())])
 
