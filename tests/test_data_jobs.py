@@ -20,6 +20,7 @@ CASES = [
     (features.point_in_time_features, features.POINT_IN_TIME_FEATURES_SQL),
     (features.monthly_training_history, features.MONTHLY_TRAINING_HISTORY_SQL),
     (features.training_dataset_build, features.TRAINING_DATASET_BUILD_SQL),
+    (features.outcome_training_set, features.OUTCOME_TRAINING_SET_SQL),
     (features.labelled_training_rows, features.LABELLED_TRAINING_ROWS_SQL),
     (datasets.dataset_next_version, datasets.DATASET_NEXT_VERSION_SQL),
     (datasets.dataset_latest_version, datasets.DATASET_LATEST_VERSION_SQL),

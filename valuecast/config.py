@@ -88,6 +88,7 @@ FEATURE_DESCRIPTIONS = {
 
 MAIN_MODEL = "customer_value_regressor"
 TRAINING_DATASET = "training_dataset"
+OUTCOME_DATASET = "outcome_training_set"
 FEATURE_VIEW = "customer_feature_view"
 FEATURE_VIEW_VERSION = "V_1"
 

@@ -21,10 +21,12 @@ from valuecast.config import (
     FEATURE_VIEW_VERSION,
     FEATURES,
     JOINED_COLUMNS,
+    MAIN_MODEL,
+    OUTCOME_DATASET,
     TARGET,
     TRAINING_DATASET,
 )
-from valuecast.operators.asof import asof_join, month_bucket
+from valuecast.operators.asof import FeatureView, asof_join, history_as_of
 from valuecast.operators.datasets import catalog_union, entity_spine as spine_of, next_versions, point_in_time_rows
 from valuecast.operators.features import (
     BEHAVIOR_COLUMNS,
@@ -136,15 +138,18 @@ def customer_feature_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 CUSTOMER_FEATURE_VIEW_SQL = FEATURE_VIEW_SQL
 
 
+def snapshot_view(spark: SparkSession, tables_dir: str) -> FeatureView:
+    """Behaviour snapshots by their own time; of snapshots at one time the last loaded counts."""
+    return FeatureView(read_table(spark, tables_dir, "purchase_behavior"), "updated_at", SNAPSHOT_VALUES,
+                       ["loaded_at"], "snapshot_updated_at")
+
+
 def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per logged prediction, the customer's behaviour snapshot as it stood at scoring time."""
     log = read_table(spark, tables_dir, "prediction_log", ["prediction_id", "customer_id", "scored_at"])
     spine = log.dropDuplicates(["prediction_id"])
-    snapshots = read_table(spark, tables_dir, "purchase_behavior")
-    return asof_join(
-        spine, snapshots, [ENTITY_KEY], "scored_at", "updated_at", SNAPSHOT_VALUES,
-        tie_breakers=["loaded_at"], matched_time_alias="snapshot_updated_at",
-    ).select("prediction_id", "customer_id", "scored_at", "snapshot_updated_at", *SNAPSHOT_VALUES)
+    return asof_join(spine, [snapshot_view(spark, tables_dir)], [ENTITY_KEY], "scored_at").select(
+        "prediction_id", "customer_id", "scored_at", "snapshot_updated_at", *SNAPSHOT_VALUES)
 
 
 POINT_IN_TIME_FEATURES_SQL = """
@@ -180,16 +185,8 @@ def month_starts(start: dt.date, end: dt.date) -> list[dt.datetime]:
 def monthly_training_history(spark: SparkSession, tables_dir: str,
                              start: dt.date = HISTORY_START, end: dt.date = HISTORY_END) -> DataFrame:
     """Every customer's behaviour snapshot as of each month start, without future rows."""
-    cutoffs = F.array(*[ntz_literal(t) for t in month_starts(start, end)])
-    spine = (
-        read_table(spark, tables_dir, "customers", [ENTITY_KEY]).distinct()
-        .select(ENTITY_KEY, F.explode(cutoffs).alias("asof_date"))
-    )
-    snapshots = read_table(spark, tables_dir, "purchase_behavior")
-    return asof_join(
-        spine, snapshots, [ENTITY_KEY], "asof_date", "updated_at", SNAPSHOT_VALUES,
-        tie_breakers=["loaded_at"], bucket=month_bucket, matched_time_alias="snapshot_updated_at",
-    ).select(ENTITY_KEY, "asof_date", "snapshot_updated_at", *SNAPSHOT_VALUES)
+    customers = read_table(spark, tables_dir, "customers", [ENTITY_KEY]).distinct()
+    return history_as_of(customers, snapshot_view(spark, tables_dir), [ENTITY_KEY], month_starts(start, end), "asof_date")
 
 
 MONTHLY_TRAINING_HISTORY_SQL = """
@@ -304,3 +301,62 @@ SELECT customer_id, age, gender, loyalty_tier, tenure_months, avg_order_value, p
        total_orders, annual_income, average_order_per_month, days_since_last_purchase, days_since_signup,
        expected_days_between_purchases, days_since_expected_last_purchase_date, monthly_customer_value
 FROM (""" + TRAINING_SET_SQL + ") WHERE monthly_customer_value IS NOT NULL"
+
+
+PROFILE_VALUES = ["age", "gender", "annual_income", "loyalty_tier", "tenure_months", "signup_date"]
+OUTCOME_BEHAVIOR_VALUES = [c for c in SNAPSHOT_VALUES if c != TARGET]
+
+
+def outcome_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored prediction whose outcome is known, with profile and behaviour as they stood at scoring."""
+    outcomes = (
+        read_table(spark, tables_dir, "prediction_log", ["prediction_id", ENTITY_KEY, "model_name", "scored_at", TARGET])
+        .where((F.col("model_name") == MAIN_MODEL) & F.col(TARGET).isNotNull())
+        .dropDuplicates(["prediction_id"])
+        .drop("model_name")
+    )
+    profile = FeatureView(
+        read_table(spark, tables_dir, "customers"), "updated_at", PROFILE_VALUES,
+        ["age", "gender", "state", "annual_income", "loyalty_tier", "tenure_months", "signup_date"], "profile_updated_at")
+    behavior = FeatureView(
+        read_table(spark, tables_dir, "purchase_behavior"), "updated_at", OUTCOME_BEHAVIOR_VALUES,
+        ["loaded_at", *SNAPSHOT_VALUES], "behavior_updated_at")
+    return asof_join(outcomes, [profile, behavior], [ENTITY_KEY], "scored_at").select(
+        "prediction_id", ENTITY_KEY, "scored_at", "profile_updated_at", *PROFILE_VALUES, "behavior_updated_at",
+        *OUTCOME_BEHAVIOR_VALUES, TARGET)
+
+
+def outcome_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the retraining set of observed outcomes and freeze it under its next dataset version."""
+    ws = Workspace.for_input(spark, tables_dir)
+    rows = outcome_rows(spark, tables_dir)
+    version, stored = snapshot_dataset(spark, ws, _catalog(spark, tables_dir, ws), rows, OUTCOME_DATASET)
+    report(spark, ws, "outcome_training_set", f"row_count {version}", stored.count())
+    return stored
+
+
+OUTCOME_TRAINING_SET_SQL = """
+WITH p AS (
+  SELECT DISTINCT prediction_id, customer_id, scored_at, monthly_customer_value FROM prediction_log
+  WHERE model_name = 'customer_value_regressor' AND monthly_customer_value IS NOT NULL
+),
+c AS (
+  SELECT p.prediction_id, t.*, row_number() OVER (PARTITION BY p.prediction_id ORDER BY t.updated_at DESC,
+         t.age DESC NULLS LAST, t.gender DESC NULLS LAST, t.state DESC NULLS LAST, t.annual_income DESC NULLS LAST,
+         t.loyalty_tier DESC NULLS LAST, t.tenure_months DESC NULLS LAST, t.signup_date DESC NULLS LAST) AS place
+  FROM p JOIN customers t ON t.customer_id = p.customer_id AND t.updated_at <= p.scored_at
+),
+b AS (
+  SELECT p.prediction_id, t.*, row_number() OVER (PARTITION BY p.prediction_id ORDER BY t.updated_at DESC,
+         t.loaded_at DESC, t.avg_order_value DESC NULLS LAST, t.purchase_frequency DESC NULLS LAST,
+         t.return_rate DESC NULLS LAST, t.monthly_customer_value DESC NULLS LAST,
+         t.last_purchase_date DESC NULLS LAST, t.total_orders DESC NULLS LAST) AS place
+  FROM p JOIN purchase_behavior t ON t.customer_id = p.customer_id AND t.updated_at <= p.scored_at
+)
+SELECT p.prediction_id, p.customer_id, p.scored_at, c.updated_at AS profile_updated_at, c.age, c.gender,
+       c.annual_income, c.loyalty_tier, c.tenure_months, c.signup_date, b.updated_at AS behavior_updated_at,
+       b.avg_order_value, b.purchase_frequency, b.return_rate, b.last_purchase_date, b.total_orders,
+       p.monthly_customer_value
+FROM p LEFT JOIN c ON c.prediction_id = p.prediction_id AND c.place = 1
+LEFT JOIN b ON b.prediction_id = p.prediction_id AND b.place = 1
+"""
