@@ -299,3 +299,16 @@ def test_neighbours_reach_recall(spark):
     few = rows(vectors.nearest_neighbours(df.where("vec_id < 5"), df.where("vec_id = 0")))
     assert [r["rank"] for r in few] == [1, 2, 3, 4]
     assert vectors.nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_neighbours_among_many_copies(spark):
+    # Every other row, made up for the test, is a copy of the vector that scores highest with all.
+    x = np.random.default_rng(10).uniform(0, 1, (600, 8))
+    x[::2] = 3.0
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+    found = defaultdict(list)
+    for r in sorted(rows(vectors.nearest_neighbours(df, df.where("vec_id % 5 = 0"), piece_rows=10)), key=lambda r: r["rank"]):
+        found[r["query_id"]].append(r["vec_id"])
+    assert len(found) == 120
+    for query, near in found.items():
+        assert near == [i for i in range(0, 44, 2) if i != query][:20]

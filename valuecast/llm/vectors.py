@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -127,8 +127,12 @@ def nearest_neighbours(
     Both frames have vec_id and vector (see ``usable_vectors``), all of one length. Returns
     query_id, rank from 1, vec_id and score, ties to the smaller vec_id; fewer than k rows
     only if there are fewer candidates. ``sample_rows`` bounds the rows that the tree is
-    fitted on. Leaves of over ``piece_rows`` are searched in pieces, so no task holds a
-    whole crowded leaf.
+    fitted on.
+
+    Equal vectors score alike, so equal queries are searched once, and of equal rows only
+    the k + 1 smallest ids can be among anyone's k nearest. Leaves that still have over
+    ``piece_rows`` rows or queries are searched in pieces, so no task holds a whole crowded
+    leaf.
     """
     schema = "query_id long, rank int, vec_id long, score double"
     total = vectors.count()
@@ -141,33 +145,55 @@ def nearest_neighbours(
     tree = VectorTree(sample, leaf_rows)
     wanted = _calibrate(tree, sample, k, recall)
 
+    # Two hashes stand for a vector's value.
+    value = {"v1": F.xxhash64("vector"), "v2": F.xxhash64(F.lit("again"), "vector")}
+    of_equal = F.row_number().over(W.partitionBy("v1", "v2").orderBy("vec_id"))
+    needed = vectors.withColumns(value).withColumn("place", of_equal).where(F.col("place") <= k + 1)
+
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 yield batch.assign(leaf=tree.assign(np.stack(batch["vector"])))
 
-    dealt = stored(vectors.mapInPandas(deal, "vec_id long, vector array<double>, leaf long"))
-    rows_in = np.zeros(tree.leaves, np.int64)
-    for row in dealt.groupBy("leaf").count().collect():
-        rows_in[row["leaf"]] = row["count"]
-    pieces = -(-rows_in // piece_rows)
+    dealt = stored(needed.select("vec_id", "vector").mapInPandas(deal, "vec_id long, vector array<double>, leaf int"))
+
+    def counts(leaves: DataFrame) -> np.ndarray:
+        found = np.zeros(tree.leaves, np.int64)
+        for row in leaves.groupBy("leaf").count().collect():
+            found[row["leaf"]] = row["count"]
+        return found
+
+    rows_in = counts(dealt)
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             visits = []
-            for query, vector in zip(batch["vec_id"], batch["vector"]):
-                seen = 0
-                for step, leaf in enumerate(tree.visits(vector)):
-                    if step >= wanted and seen > k:
+            for vector in batch["vector"]:
+                seen, leaves = 0, []
+                for leaf in tree.visits(vector):
+                    if len(leaves) >= wanted and seen > k:
                         break
                     seen += rows_in[leaf]
-                    visits += [(query, vector, leaf, piece) for piece in range(pieces[leaf])]
-            yield pd.DataFrame(visits, columns=["query_id", "query", "leaf", "piece"])
-
-    asked = queries.mapInPandas(walk, "query_id long, query array<double>, leaf long, piece long")
-    # Queries of a crowded leaf are dealt over tasks too; each group meets its piece of the leaf.
-    count = F.element_at(F.array(*[F.lit(int(p)) for p in np.maximum(pieces, 1)]), (F.col("leaf") + 1).cast("int"))
-    held = dealt.withColumn("piece", F.pmod(F.xxhash64("vec_id"), count))
+                    leaves.append(leaf)
+                visits.append(leaves)
+            yield batch.assign(leaves=visits)
+
+    asked = queries.withColumns(value)
+    distinct = asked.groupBy("v1", "v2").agg(F.any_value("vector").alias("vector"))
+    walked = stored(distinct.mapInPandas(walk, "v1 long, v2 long, vector array<double>, leaves array<int>"))
+    visits = walked.select("v1", "v2", F.col("vector").alias("query"), F.explode("leaves").alias("leaf"))
+
+    def cuts(sizes: np.ndarray) -> Column:
+        """Number of pieces that the rows or queries of a leaf are dealt to."""
+        pieces = np.maximum(-(-sizes // piece_rows), 1)
+        return F.element_at(F.array(*[F.lit(int(p)) for p in pieces]), F.col("leaf") + 1)
+
+    # Every piece of a leaf's queries meets every piece of its rows, each pair in a group of its own.
+    row_pieces, query_pieces = cuts(rows_in), cuts(counts(visits))
+    visits = visits.withColumn("part", F.pmod("v1", query_pieces)).withColumn(
+        "piece", F.explode(F.sequence(F.lit(0), row_pieces - 1)))
+    held = dealt.withColumn("piece", F.pmod(F.xxhash64("vec_id"), row_pieces)).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), query_pieces - 1)))
 
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -176,17 +202,23 @@ def nearest_neighbours(
             for first in range(0, len(queries), 256):
                 part = queries.iloc[first:first + 256]
                 q = np.stack(part["query"])
-                score = q @ x.T
-                for query, vector, line in zip(part["query_id"], q, score):
-                    line[ids == query] = -np.inf
-                    edge = np.partition(line, -k)[-k] if len(line) > k else -np.inf
-                    near = np.flatnonzero((line >= edge - 1e-9 * max(1.0, abs(edge))) & (line > -np.inf))
+                for v1, v2, vector, line in zip(part["v1"], part["v2"], q, q @ x.T):
+                    edge = np.partition(line, -k - 1)[-k - 1] if len(line) > k + 1 else -np.inf
+                    near = np.flatnonzero(line >= edge - 1e-9 * max(1.0, abs(edge)))
                     exact = (x[near] * vector).sum(axis=1)  # equal vectors get equal scores
-                    best = np.lexsort((ids[near], -exact))[:k]
-                    found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": exact[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    near = asked.groupBy("leaf", "piece").cogroup(held.groupBy("leaf", "piece")).applyInPandas(
-        search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+                    best = np.lexsort((ids[near], -exact))[:k + 1]
+                    found.append(pd.DataFrame({"v1": v1, "v2": v2, "vec_id": ids[near][best], "score": exact[best]}))
+        return pd.concat(found) if found else pd.DataFrame({"v1": [], "v2": [], "vec_id": [], "score": []})
+
+    leaf = ["leaf", "part", "piece"]
+    near = visits.groupBy(*leaf).cogroup(held.groupBy(*leaf)).applyInPandas(
+        search, "v1 long, v2 long, vec_id long, score double")
+    place = F.row_number().over(W.partitionBy("v1", "v2").orderBy(F.desc("score"), "vec_id"))
+    lists = stored(near.withColumn("place", place).where(F.col("place") <= k + 1).groupBy("v1", "v2").agg(
+        F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("near")))
+    others = F.filter("near", lambda x: x["vec_id"] != F.col("query_id"))
+    return (
+        asked.select(F.col("vec_id").alias("query_id"), "v1", "v2").join(lists, ["v1", "v2"])
+        .select("query_id", F.posexplode(F.slice(others, 1, k)).alias("at", "found"))
+        .select("query_id", (F.col("at") + 1).alias("rank"), "found.vec_id", "found.score")
+    )
