@@ -146,6 +146,24 @@ def score(df: DataFrame, ensemble: Ensemble, prediction_col: str = "prediction")
     return df.mapInArrow(run, out_schema)
 
 
+def score_each(df: DataFrame, ensembles: Sequence[Ensemble], column: str = "predictions") -> DataFrame:
+    """Add an array with the prediction of each ensemble, all in one pass. They must share their feature list."""
+    df = df.drop(column)
+    shared = df.sparkSession.sparkContext.broadcast([e.arrays() for e in ensembles])
+    names = list(ensembles[0].features)
+    out_schema = T.StructType(df.schema.fields + [T.StructField(column, T.ArrayType(T.DoubleType()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            X = _matrix(b, names)
+            found = np.column_stack([predict_numpy(arrays, X) for arrays in shared.value])
+            offsets = np.arange(len(X) + 1, dtype=np.int32) * found.shape[1]
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.ravel()))
+            yield pa.RecordBatch.from_arrays(b.columns + [lists], names=[*b.schema.names, column])
+
+    return df.mapInArrow(run, out_schema)
+
+
 def _node_expression(tree: Tree, i: int, names: Sequence[str]) -> Column:
     f = tree.feature[i]
     if f < 0 or 2 * i + 2 >= tree.size:
