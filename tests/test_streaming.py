@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duckdb_result
+from valuecast.operators.registry import record_promotions
+from valuecast.plans.promoted import serving_model, winning_versions
 from valuecast.plans.features import CUSTOMER_FEATURE_VIEW_SQL
 from valuecast.sources.workspace import Workspace
 from valuecast.streaming import feature_refresh as fr
@@ -53,7 +56,6 @@ def test_monitor_stream_counts_copies_once_across_restarts(spark, odd, scratch_d
 def test_scheduled_scoring_waits_for_a_live_version(spark, sf001, scratch_dir):
     from valuecast.operators.boosting import BoostParams
     from valuecast.operators.models import register_version
-    from valuecast.operators.registry import record_promotions
     from valuecast.plans import modelling
     from valuecast.streaming import scheduled_scoring as ss
 
@@ -64,7 +66,7 @@ def test_scheduled_scoring_waits_for_a_live_version(spark, sf001, scratch_dir):
     customers = spark.read.parquet(os.path.join(sf001, "customers.parquet"))
 
     # No live version: the run reads nothing, so nothing is lost.
-    assert ss.run_scoring(spark, ws, customers, fr.behavior_stream(spark, landing)) is False
+    assert ss.run_scoring(spark, ws, customers, fr.behavior_stream(spark, landing), None) is False
     assert ss.scored_rows(spark, ws).count() == 0
 
     rows = modelling.split_rows(spark, sf001)
@@ -75,17 +77,30 @@ def test_scheduled_scoring_waits_for_a_live_version(spark, sf001, scratch_dir):
     winners = spark.createDataFrame([("customer_value_regressor", "v1")], "model_name string, version_name string")
     ws.append(record_promotions(spark, winners, None), modelling.PROMOTIONS)
 
-    assert ss.run_scoring(spark, ws, customers, fr.behavior_stream(spark, landing)) is True
+    live = serving_model(spark, sf001, ws)
+    assert ss.run_scoring(spark, ws, customers, fr.behavior_stream(spark, landing), live) is True
     expected = behavior.join(customers.select("customer_id"), "customer_id").count()
     first = ss.scored_rows(spark, ws)
     assert first.count() == expected
     assert first.where(F.col("prediction").isNull() | (F.col("model_version") != "v1")).count() == 0
 
     # A later run finds no new files and scores nothing twice.
-    ss.run_scoring(spark, ws, customers, fr.behavior_stream(spark, landing))
+    ss.run_scoring(spark, ws, customers, fr.behavior_stream(spark, landing), live)
     assert ss.scored_rows(spark, ws).count() == expected
 
 
+def test_scheduled_scoring_serves_the_registry_version(spark, odd, scratch_dir):
+    ws = Workspace(spark, os.path.join(scratch_dir, "ws"))
+    version, model = serving_model(spark, odd, ws)
+    best = winning_versions(spark, odd).where("model_name = 'customer_value_regressor'").first()
+    assert version == best["version_name"] and model.tested
+    # A promoted version without a model is an error, not a reason to score nothing.
+    winners = spark.createDataFrame([("customer_value_regressor", "unknown")], "model_name string, version_name string")
+    ws.append(record_promotions(spark, winners, None), "promotions")
+    with pytest.raises(LookupError):
+        serving_model(spark, odd, ws)
+
+
 def test_long_running_monitor_matches_batch(spark, odd, scratch_dir):
     ws = Workspace(spark, os.path.join(scratch_dir, "ws"))
     landing = os.path.join(scratch_dir, "landing")

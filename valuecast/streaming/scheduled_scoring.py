@@ -1,6 +1,6 @@
 """Daily scheduled scoring of newly arrived feature rows.
 
-Each run resolves the live model version once, at its start, then processes
+Each run takes the model version that is live at its start, then processes
 every snapshot file available (``trigger(availableNow=True)``) and stops; a
 scheduler starts it daily at 06:00 UTC. Arriving snapshots are paired with
 their customers (snapshots of unknown customers are dropped), turned into
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from valuecast.config import MAIN_MODEL
 from valuecast.operators.features import derive_customer_features, pair_customer_behavior
-from valuecast.plans.modelling import live_model
+from valuecast.operators.models import FittedModel
+from valuecast.plans.promoted import RegisteredModel, serving_model
 from valuecast.plans.reports import report
 from valuecast.sources.workspace import Workspace
 from valuecast.streaming.feature_refresh import behavior_stream
@@ -29,11 +30,10 @@ OUTPUT_COLUMNS = ["customer_id", "behavior_updated_at", "monthly_customer_value"
 
 
 def run_scoring(spark: SparkSession, ws: Workspace, customers: DataFrame, snapshots: DataFrame,
-                model_name: str = MAIN_MODEL) -> bool:
-    """One scheduled run; returns False when no version was live and nothing was read."""
-    live = live_model(spark, ws, model_name)
+                live: tuple[str, FittedModel | RegisteredModel] | None) -> bool:
+    """One scheduled run with the live version and its model; without one nothing is read and it returns False."""
     if live is None:
-        report(spark, ws, "scheduled_scoring", "skipped", "no live version of " + model_name)
+        report(spark, ws, "scheduled_scoring", "skipped", "no live version of " + MAIN_MODEL)
         return False
     version, model = live
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -69,5 +69,5 @@ def scheduled_scoring_stream(spark: SparkSession, tables_dir: str, landing_dir:
     customers = spark.read.parquet(f"{tables_dir.rstrip('/')}/customers.parquet").select(
         "customer_id", "age", "gender", "state", "annual_income", "loyalty_tier", "tenure_months",
         "signup_date", "updated_at")
-    run_scoring(spark, ws, customers, behavior_stream(spark, landing_dir))
+    run_scoring(spark, ws, customers, behavior_stream(spark, landing_dir), serving_model(spark, tables_dir, ws))
     return scored_rows(spark, ws)
