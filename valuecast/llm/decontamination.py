@@ -1,9 +1,9 @@
 """Find benchmark items inside training documents: BM25 retrieval, then an overlap check.
 
 The items form an inverted index of BM25 weights with the greatest weight per range. Every
-passage of every document is a query. Passages that cannot
-reach the threshold in any range of items are passed over; for the rest, block-max WAND
-walks the postings of their terms, so all items above the threshold are found.
+passage of every document is a query. Passages that cannot reach the threshold in any range
+of items are passed over; for the rest, block-max WAND walks the postings of their terms, so
+all items above the threshold are found.
 An item counts as leaked if enough of its question and of its answer stand in the passage.
 """
 
