@@ -233,6 +233,17 @@ def test_toxic_words_are_learned_and_disguises_seen_through(spark, empty):
     assert frame.where(toxicity.toxicity(unlearned, "text") >= 0.5).count() == 3
 
 
+def test_short_toxic_words_are_learned_as_whole_words(spark):
+    rng = random.Random(12)
+    plain = ["".join(rng.choices("bcdfgnoru", k=5)) for _ in range(200)]
+    made = [(i, " ".join(rng.choices(plain, k=30) + ["zok"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]  # an invented insult
+    sample = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    lexicon = toxicity.fit_lexicon(sample.select("doc_id", "text"), sample.select("doc_id", "toxic"))
+    cases = spark.createDataFrame([("you zok", 1), ("Z0K!", 1), ("you zokar", 0), ("bcdfg", 0)], "text string, toxic int")
+    for r in rows(cases.withColumn("score", toxicity.toxicity(lexicon, "text"))):
+        assert (r["score"] >= 0.5) == bool(r["toxic"]), r
+
+
 def test_languages_held_out(spark, empty):
     rng = random.Random(8)
     parts = {"xa": ["the", "ing", "sh", "tion", "ea"], "xb": ["ung", "sch", "ei", "zu", "ä"], "xc": ["ción", "que", "os", "ll", "ñ"]}

@@ -75,13 +75,15 @@ def fold_phrase(phrase: str) -> str:
 
 
 def _entries(words: Iterable[str]) -> Iterator[str]:
-    """Possible lexicon entries of distinct words: ' word ' for the whole, ' wor' for a beginning."""
+    """Possible lexicon entries of distinct words: ' world ' for the whole, ' worl' for a beginning.
+
+    Whole words count at any length; beginnings of under four letters would match too much.
+    """
     for word in words:
-        if len(word) >= PREFIXES[0]:
-            yield f" {word} "
-            for n in PREFIXES:
-                if n <= len(word):
-                    yield f" {word[:n]}"
+        yield f" {word} "
+        for n in PREFIXES:
+            if n <= len(word):
+                yield f" {word[:n]}"
 
 
 @dataclass(frozen=True)
