@@ -201,6 +201,26 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, empty):
     assert decontamination.index_items(empty.selectExpr("doc_id AS item_id", "text")) == []
 
 
+def test_short_and_unanswered_items_are_found_whole(spark):
+    long = "which of these seven rivers runs through the old town of the northern province"
+    items = [(1, "Who wrote Emma?", "Jane Austen"), (2, long, None), (3, "Capital of Peru?", " ?"), (4, None, "forty two"),
+             (5, "Why?", "the light bends as it enters the water at an angle of thirty degrees"), (6, None, "..")]
+    index = decontamination.index_items(spark.createDataFrame(items, "item_id long, question string, answer string"))
+    cases = {
+        "Quiz. Who wrote Emma? Answer: Jane Austen. Next": [1], "Jane Austen, who wrote Emma, was born here": [],
+        f"so {long.upper()}?": [2], "the capital of Peru": [3], "Peru has a capital of note": [], "it is forty-two": [4],
+        f"Why? {items[4][2]}": [5], "": [], "who wrote emma " + "and " * 40 + "jane austen": [],
+        "and " * 17 + "who wrote emma jane austen": [1],
+    }
+    docs = spark.createDataFrame([(t,) for t in cases], "text string")
+    got = rows(docs.select("text", decontamination.leaked_items(index, "text").alias("leaks")))
+    assert {r["text"]: [m["item_id"] for m in r["leaks"]] for r in got} == cases
+    plain = decontamination.index_items(spark.createDataFrame([(1, "alpha beta gamma"), (2, "omega")], "item_id long, text string"))
+    texts = spark.createDataFrame([("an alpha beta gamma ray",), ("alpha beta or gamma",), ("the omega",)], "text string")
+    got = rows(texts.select(decontamination.leaked_items(plain, "text").alias("leaks")))
+    assert [[m["item_id"] for m in r["leaks"]] for r in got] == [[1], [], [2]]
+
+
 def test_wand_finds_every_item_above_the_threshold():
     rng = random.Random(6)
     items = [(i, [rng.randint(1, 80) for _ in range(12)], [rng.randint(1, 80) for _ in range(3)]) for i in range(300)]

@@ -5,6 +5,7 @@ passage of every document is a query. Passages that cannot reach the threshold i
 of items are passed over; for the rest, block-max WAND walks the postings of their terms, so
 all items above the threshold are found.
 An item counts as leaked if enough of its question and of its answer stand in the passage.
+Short items could be ordinary prose, so they count only if they stand there whole.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from valuecast.llm.hashing import ALPHANUMERIC, Hasher, portions, utf8
 
 K1, B = 1.2, 0.75
 SHINGLE = 5
+# Words that may stand between a short question and its answer, such as "Answer:".
+GAP = 3
 # Items are cut into ranges that have a greatest weight per term: at least 4 items, at most 64 ranges.
 RANGE_ITEMS, RANGES = 4, 64
 
@@ -37,21 +40,38 @@ def words(text: str | None) -> list[int]:
     return Hasher().words(*utf8(pc.utf8_lower(pa.array([text], pa.string()))), ALPHANUMERIC)[0].tolist()
 
 
-def _shingles(tokens: list[int]) -> set[tuple[int, ...]]:
-    n = min(SHINGLE, len(tokens))
-    return set(zip(*(tokens[i:] for i in range(n)))) if n else set()
+def _shingles(tokens: list[int], n: int) -> set[tuple[int, ...]]:
+    return set(zip(*(tokens[i:] for i in range(n))))
+
+
+def stands_whole(tokens: list[int], question: list[int], answer: list[int]) -> bool:
+    """Whether the question is one run of ``tokens`` and the answer another, at most ``GAP`` words after it."""
+    for first in range(len(tokens) - len(question) + 1):
+        end = first + len(question)
+        if tokens[first:end] == question and any(
+            tokens[at:at + len(answer)] == answer for at in range(end, end + GAP + 1)
+        ):
+            return True
+    return False
 
 
 class ItemIndex:
-    """Inverted index of benchmark items. A weight of 1 is an item's score for its own text."""
+    """Inverted index of benchmark items. A weight of 1 is an item's score for its own text.
+
+    Items are id, words of the question and words of the answer, which may have none. Those
+    of fewer than ``shortest`` words must stand whole in a passage.
+    """
 
-    def __init__(self, items: list[tuple[int, list[int], list[int]]]):
+    def __init__(self, items: list[tuple[int, list[int], list[int]]], shortest: int = 0):
         self.ids = [item for item, _, _ in items]
-        self.questions = [_shingles(question) for _, question, _ in items]
+        self.short = {i: (q, a) for i, (_, q, a) in enumerate(items) if len(q) + len(a) < shortest}
+        self.runs = [min(SHINGLE, len(question)) for _, question, _ in items]
+        self.questions = [_shingles(question, n) for (_, question, _), n in zip(items, self.runs)]
         self.answers = [set(answer) for _, _, answer in items]
         counts = [Counter(question + answer) for _, question, answer in items]
         lengths = [sum(c.values()) for c in counts]
-        self.longest = max(lengths)
+        # The most words that a copy of an item takes.
+        self.longest = max(n + GAP * (i in self.short) for i, n in enumerate(lengths))
         mean = sum(lengths) / len(lengths)
         holders = Counter(term for c in counts for term in c)
         idf = {t: math.log(1 + (len(items) - n + 0.5) / (n + 0.5)) for t, n in holders.items()}
@@ -115,7 +135,7 @@ class ItemIndex:
     def leaks(self, hashes: np.ndarray, edges: np.ndarray, threshold: float, overlap: float) -> dict[int, list[dict]]:
         """Leaked items by text, each with its best passage. Text i has the words edges[i] to edges[i + 1]."""
         ids = self.term_ids(hashes)
-        # Passages are two neighbouring steps of the longest item's length, so one holds any copy whole.
+        # Passages are two neighbouring steps of the longest copy's length, so one holds any copy whole.
         steps = -(-np.diff(edges) // self.longest)
         text = np.repeat(np.arange(len(steps)), steps)
         number = np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)
@@ -142,12 +162,16 @@ class ItemIndex:
             if self.most[query].sum(axis=0).max(initial=0) < threshold:
                 continue
             tokens = hashes[first:last].tolist()
-            shingles, seen = _shingles(tokens), set(tokens)
+            shingles, seen = {}, set(tokens)
             for item, score in self.search(query, threshold):
-                asked, answer = self.questions[item], self.answers[item]
-                q, a = len(asked & shingles) / len(asked), len(answer & seen) / len(answer)
+                if item in self.short and not stands_whole(tokens, *self.short[item]):
+                    continue
+                asked, answer, n = self.questions[item], self.answers[item], self.runs[item]
+                if n not in shingles:
+                    shingles[n] = _shingles(tokens, n)
+                q, a = len(asked & shingles[n]) / len(asked), len(answer & seen) / len(answer) if answer else None
                 best = found.setdefault(of, {})
-                if q >= overlap and a >= overlap and score > best.get(item, {"bm25": 0.0})["bm25"]:
+                if q >= overlap and (a is None or a >= overlap) and score > best.get(item, {"bm25": 0.0})["bm25"]:
                     best[item] = {"item_id": self.ids[item], "passage": int(first - edges[of]), "bm25": score,
                                   "question_overlap": q, "answer_overlap": a}
         return {of: list(best.values()) for of, best in found.items()}
@@ -157,8 +181,10 @@ def index_items(benchmark: DataFrame, block_chars: int = 20_000_000, shortest: i
     """Index a benchmark of item_id and text, or item_id, question and answer.
 
     Of a plain text the last fifth of the words is taken as the answer. Items of fewer than
-    ``shortest`` words could be ordinary prose and are left out, as are null ones. Each index
-    holds about ``block_chars`` characters of items; a larger benchmark gives several.
+    ``shortest`` words could be ordinary prose and count only where they stand whole. If the
+    question or the answer has no words, the other is searched alone; items without any word
+    are left out. Each index holds about ``block_chars`` characters of items; a larger
+    benchmark gives several.
     """
     parts = ["question", "answer"] if {"question", "answer"} <= set(benchmark.columns) else ["text"]
     size = benchmark.select(F.sum(F.length(F.concat_ws(" ", *parts)))).first()[0] or 0
@@ -169,13 +195,14 @@ def index_items(benchmark: DataFrame, block_chars: int = 20_000_000, shortest: i
         items = []
         for item, *texts in sorted(set(map(tuple, rows.where("item_id IS NOT NULL").collect())), key=str):
             tokens = [words(t) for t in texts]
-            if len(tokens) == 1:
+            if len(tokens) == 1 and len(tokens[0]) >= max(2, shortest):
                 cut = len(tokens[0]) - max(1, len(tokens[0]) // 5)
                 tokens = [tokens[0][:cut], tokens[0][cut:]]
-            if all(tokens) and sum(map(len, tokens)) >= shortest:
-                items.append((item, *tokens))
+            held = [t for t in tokens if t]
+            if held:
+                items.append((item, held[0], held[1] if len(held) == 2 else []))
         if items:
-            found.append(ItemIndex(items))
+            found.append(ItemIndex(items, shortest))
     return found
 
 
@@ -184,6 +211,7 @@ def leaked_items(indexes: list[ItemIndex], text: str | Column, threshold: float
 
     ``threshold`` is the BM25 score relative to the item's score for its own text, and
     ``overlap`` the least share of the question's five-word runs and of the answer's words.
+    ``answer_overlap`` is null for items that have no answer.
     """
 
     @F.arrow_udf(MATCH)
