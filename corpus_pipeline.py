@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuecast.llm import decontamination, mixing, sharding, simhash, toxicity
-from valuecast.llm.common import read, stored, word_count
+from valuecast.llm.common import read, stored, with_row_keys, word_count
 from valuecast.llm.queries import quality_weights
 
 
@@ -23,9 +23,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    return docs.join(groups.select(F.col("component_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    """One document of each near-duplicate group: that with the smallest id, or any if none has an id."""
+    keyed = with_row_keys(docs)
+    ranked = keyed.withColumn("_id", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    groups = simhash.near_duplicates(ranked, "_id", shingle=3, distance=3)
+    return keyed.join(groups.select("component_id._row").distinct(), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +38,11 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
+    keyed = with_row_keys(docs)
+    sized = keyed.select("_row", "doc_id", "source", word_count("text").alias("size"))
     weighted = stored(sized.join(quality_weights(read(spark, sf_dir, "labels")), "doc_id", "left"))
-    copies = mixing.mix_sources(weighted).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    copies = mixing.mix_sources(weighted).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    repeated = keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*docs.columns)
 
 

@@ -34,3 +34,16 @@ def test_pipeline_keeps_the_columns_until_the_last_stage(spark, sf001):
         assert docs.columns == columns, name
     done = corpus_pipeline.run(spark, sf001)
     assert done.columns == [*columns, "shard", "slot", "grown_shard"] and done.count() > 0
+
+
+def test_stages_keep_documents_with_null_and_repeated_ids(spark, sf001):
+    # Texts made up for the test; the first two are copies under one id, the next two copies without any.
+    texts = ["red kites fly over the hill", "red kites fly over the hill", "a cold lake in winter", "a cold lake in winter",
+             "seven boats left the harbour", "the baker sold all of his bread", "snow fell on the long road"]
+    made = [(i, t, "web") for i, t in zip([4, 4, None, None, None, 4, 9], texts)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, sf001)
+    assert sorted(r["text"] for r in kept.collect()) == sorted(set(texts))
+    # One source gets one and a half times its words: each document once or twice.
+    mixed = [r["text"] for r in corpus_pipeline.mix(spark, kept, sf001).collect()]
+    assert set(mixed) == set(texts) and max(map(mixed.count, texts)) <= 2

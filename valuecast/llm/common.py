@@ -27,6 +27,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` as a written table with a unique long ``_row``, for rows whose ids are null or repeated."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def word_count(text: str | Column) -> Column:
     """Number of words of a text as a long; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
