@@ -79,6 +79,19 @@ def test_repeated_substrings_match_brute_force(docs, empty, monkeypatch, piece):
     assert suffixes.remove_repeated_substrings(empty).count() == 0
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    rng = random.Random(13)
+    say = lambda k: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(k))
+    passage = say(50)
+    made = [(None, f"{passage} {say(60)}"), (None, say(110)), (7, passage), (7, passage), (7, say(110))]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    words = rows(word_windows.remove_repeated_windows(docs, 35))
+    assert sorted((r["doc_id"] or 0, r["removal"]["removed"]) for r in words) == [(0, 0), (0, 50), (7, 0), (7, 50), (7, 50)]
+    found = rows(suffixes.remove_repeated_substrings(docs, 100))
+    assert sorted((r["doc_id"] or 0, r["removal"]["removed"]) for r in found) == [
+        (0, 0), (0, 0), (7, 0), (7, len(passage)), (7, len(passage))]
+
+
 def test_suffix_sort_orders_and_verifies():
     rng = random.Random(2)
     texts = ["".join(rng.choices("ab", k=rng.randint(0, 30))).encode() for _ in range(200)]

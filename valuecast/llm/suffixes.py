@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuecast.llm.common import stored
+from valuecast.llm.common import stored, with_row_keys
 from valuecast.llm.hashing import Hasher, portions
 from valuecast.llm.repeats import anchors, by_document, removal, repeated
 
@@ -134,7 +134,7 @@ def later_windows(group: np.ndarray, texts: list[bytes], offset: np.ndarray, win
 def repeated_substrings(docs: DataFrame, window: int = 100, gram: int = 32) -> DataFrame:
     """Stretches (doc_id, first, last in bytes) covered by windows that also start earlier.
 
-    Earlier means a smaller doc_id, or the same one and an earlier start.
+    Earlier means a smaller doc_id, or the same one and an earlier start. Ids must be unique.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,9 +244,12 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
 
     Removes each byte covered by a string of ``window`` bytes that also starts earlier: in a
     document with a smaller id, or earlier in the same one. Strings are judged on the input
-    and never cross documents. Null texts are empty; a null id comes before all others. Ids
-    should be unique: rows that share one are taken for copies of one text.
+    and never cross documents. Null texts are empty; a null id comes before all others. Rows
+    that share an id are documents of their own, in an order drawn from their texts.
     """
-    cut = by_document(stored(repeated_substrings(docs, window)), first="first", last="last")
-    joined = docs.select("doc_id", "text").join(cut, F.expr("doc_id <=> _doc"), "left")
+    # Keys rise with the ids, so the smaller key is the earlier document.
+    keyed = with_row_keys(docs.select("doc_id", "text").orderBy("doc_id", F.xxhash64("text")))
+    found = repeated_substrings(keyed.select(F.col("_row").alias("doc_id"), "text"), window)
+    cut = by_document(stored(found), first="first", last="last")
+    joined = keyed.join(cut, F.expr("_row = _doc"), "left")
     return joined.select("doc_id", removal("text", "found", words=False).alias("removal"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuecast.llm.common import stored
+from valuecast.llm.common import stored, with_row_keys
 from valuecast.llm.hashing import NOT_WHITE, Hasher, portions
 from valuecast.llm.repeats import anchors, by_document, removal, repeated
 
@@ -26,7 +26,7 @@ def _sequence(hasher: Hasher, data: np.ndarray, offsets: np.ndarray) -> tuple[np
 
 
 def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
-    """Stretches (doc_id, first, last in words) covered by windows that start at two or more places."""
+    """Stretches (doc_id, first, last in words) covered by windows that start at two or more places. Ids must be unique."""
     length = -(-window // 4)  # 4 times this covers a window
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,9 +97,11 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
 
     Removes each word covered by a window of ``window`` words that also starts anywhere
     else, in the same document or another. Windows are judged on the input. Null and empty
-    texts have no words; texts shorter than a window stay whole. Ids should be unique:
-    rows that share one are taken for copies of one text, and get the same stretches cut.
+    texts have no words; texts shorter than a window stay whole. Each row is a
+    document of its own, also where ids are null or repeated.
     """
-    cut = by_document(stored(repeated_windows(docs, window)), first="first", last="last")
-    joined = docs.select("doc_id", "text").join(cut, F.expr("doc_id <=> _doc"), "left")
+    keyed = with_row_keys(docs.select("doc_id", "text"))
+    found = repeated_windows(keyed.select(F.col("_row").alias("doc_id"), "text"), window)
+    cut = by_document(stored(found), first="first", last="last")
+    joined = keyed.join(cut, F.expr("_row = _doc"), "left")
     return joined.select("doc_id", removal("text", "found", words=True).alias("removal"))
