@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuecast.llm import (
-    class_lm, decontamination, language, mixing, sharding, simhash, suffixes, toxicity, vectors, word_windows,
+    bit_slices, class_lm, decontamination, language, mixing, sharding, simhash, suffixes, toxicity, vectors, word_windows,
 )
 from valuecast.llm.common import read, stored, word_count
 
@@ -106,3 +106,9 @@ def repeated_substrings_removed(spark: SparkSession, tables_dir: str) -> DataFra
     found = suffixes.remove_repeated_substrings(read(spark, tables_dir, "documents"), window=100)
     return found.select("doc_id", F.col("removal.size").alias("n_bytes"), F.col("removal.removed").alias("n_removed"),
                         F.col("removal.spans").alias("n_spans"), "removal.kept_sha256")
+
+
+def top_embedding_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the largest integer inner product with every fiftieth one, found exactly."""
+    rows = stored(bit_slices.quantised(read(spark, tables_dir, "embeddings"), "vec_id", "embedding"))
+    return bit_slices.top_products(bit_slices.build_index(rows), rows.where("vec_id % 50 = 0"), k=5)
