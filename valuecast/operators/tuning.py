@@ -1,8 +1,7 @@
-"""Random search over the boosted-tree grid, with trials trained concurrently.
+"""Random search over the boosted-tree grid.
 
-Trials share one binned copy of the training rows; each trial is a sequence
-of distributed tree-level jobs, and a small driver thread pool lets the jobs
-of different trials run at the same time.
+All trials share one binned copy of the training rows and grow their trees in the same
+Spark jobs; one pass over the validation rows scores them all.
 """
 
 from __future__ import annotations
@@ -10,16 +9,15 @@ from __future__ import annotations
 import itertools
 import random
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuecast.functions.metrics import regression_metrics
-from valuecast.operators.boosting import BoostParams, fit_boosted_trees, fit_thresholds, prepare_blocks
-from valuecast.operators.trees import Ensemble, score
+from valuecast.operators.boosting import BoostParams, fit_each
+from valuecast.operators.trees import Ensemble, score_each
 
-MAX_CONCURRENT_TRIALS = 8
+METRICS = ("mean_absolute_error", "mean_absolute_percentage_error", "r2_score")
 
 
 def grid_combinations(grid: dict[str, list]) -> list[dict]:
@@ -41,37 +39,23 @@ def boost_params(trial: dict, seed: int) -> BoostParams:
     )
 
 
-def validation_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> dict:
-    """MAE, MAPE and R² of one scored validation set, in one aggregation."""
-    row = scored.agg(*regression_metrics(label, prediction, (
-        "mean_absolute_error", "mean_absolute_percentage_error", "r2_score"))).first()
-    return row.asDict()
+def validation_metrics(validation: DataFrame, ensembles: list[Ensemble], label: str) -> list[dict]:
+    """MAE, MAPE and R² of each ensemble on the same rows, in one pass."""
+    scored = score_each(validation, ensembles).select(label, F.posexplode("predictions").alias("fit", "prediction"))
+    found = {r["fit"]: r.asDict() for r in scored.groupBy("fit").agg(*regression_metrics(label, "prediction", METRICS)).collect()}
+    return [{m: found.get(i, {}).get(m) for m in METRICS} for i in range(len(ensembles))]
 
 
 def run_trials(train: DataFrame, validation: DataFrame, features: list[str], label: str,
                params: list[BoostParams], on_fitted: Callable[[int, BoostParams, Ensemble, dict], None] | None = None,
                ) -> list[tuple[BoostParams, Ensemble, dict]]:
     """Fit every parameter set on ``train`` and score it on ``validation``; any failure fails the run."""
-    max_bins = max(p.max_bins for p in params)
-    thresholds = fit_thresholds(train, features, max_bins)
-    blocks = prepare_blocks(train, features, label, thresholds, max_bins)
-
-    def one(i_p):
-        i, p = i_p
-        ensemble = fit_boosted_trees(train, features, label, p, thresholds=thresholds, blocks=blocks)
-        metrics = validation_metrics(score(validation, ensemble), label)
+    ensembles = fit_each(train, features, label, params)
+    results = list(zip(params, ensembles, validation_metrics(validation, ensembles, label)))
+    for i, result in enumerate(results):
         if on_fitted is not None:
-            on_fitted(i, p, ensemble, metrics)
-        return p, ensemble, metrics
-
-    # The longest chains of level jobs start first, so they never wait for a free thread.
-    order = sorted(range(len(params)), key=lambda i: -params[i].n_estimators * params[i].max_depth)
-    try:
-        with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_TRIALS, max(1, len(params)))) as pool:
-            futures = {i: pool.submit(one, (i, params[i])) for i in order}
-            return [futures[i].result() for i in range(len(params))]
-    finally:
-        blocks.unpersist()
+            on_fitted(i, *result)
+    return results
 
 
 def label_mean(df: DataFrame, label: str) -> float:

@@ -38,7 +38,7 @@ from valuecast.operators.features import (
 from valuecast.functions.columns import ntz_literal
 from valuecast.plans.reports import report
 from valuecast.sources.tables import SCHEMAS, check_columns, read_table
-from valuecast.sources.workspace import Workspace
+from valuecast.sources.workspace import Workspace, written
 
 FEATURE_VIEW_COLUMNS = JOINED_COLUMNS + DERIVED_FEATURES
 SNAPSHOT_VALUES = [
@@ -289,8 +289,8 @@ def labelled_rows(training: DataFrame) -> DataFrame:
 def labelled_training_rows(spark: SparkSession, tables_dir: str, asof: dt.datetime = DEFAULT_ASOF) -> DataFrame:
     """Training rows with a label; rows without one are dropped and counted."""
     ws = Workspace.for_input(spark, tables_dir)
-    # Persisted: counting the dropped rows and returning the kept ones read it twice.
-    training = training_set(spark, tables_dir, asof).persist()
+    # Counting the dropped rows and returning the kept ones read it twice.
+    training = written(training_set(spark, tables_dir, asof))
     dropped = training.where(F.col(TARGET).isNull()).count()
     report(spark, ws, "labelled_training_rows", "dropped_null_label", dropped)
     return labelled_rows(training)

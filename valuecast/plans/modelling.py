@@ -54,7 +54,7 @@ from valuecast.plans.features import (
     training_set,
 )
 from valuecast.plans.reports import report
-from valuecast.sources.workspace import Workspace
+from valuecast.sources.workspace import Workspace, written
 
 PROMOTIONS = "promotions"
 PREDICTIONS = "predictions"
@@ -102,7 +102,7 @@ SELECT customer_id, rn <= ceil(0.2 * n) AS is_validation FROM r
 
 def scale_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve numeric features scaled by the training part's minimum and maximum."""
-    rows = split_rows(spark, tables_dir).cache()
+    rows = written(split_rows(spark, tables_dir))
     ranges = fit_ranges(rows.where(~F.col("is_validation")), NUMERIC_FEATURES)
     return rows.select(ENTITY_KEY, *[scaled(f, *ranges[f]).alias(f) for f in NUMERIC_FEATURES])
 
@@ -124,7 +124,7 @@ SCALE_MINMAX_SQL = _scale_sql()
 
 def encode_onehot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One indicator per (row, gender category seen in training); NULL or unseen values give all zeros."""
-    rows = split_rows(spark, tables_dir).cache()
+    rows = written(split_rows(spark, tables_dir))
     categories = fit_categories(rows.where(~F.col("is_validation")), "gender")
     if not categories:
         return rows.select(ENTITY_KEY, F.lit(None).cast("string").alias("category"),
@@ -187,7 +187,7 @@ GROUP BY 1, 2
 
 def encode_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each nullable numeric feature twice, NULLs filled strictly below and above its range."""
-    rows = labelled(spark, tables_dir).cache()
+    rows = written(labelled(spark, tables_dir))
     ranges = fit_ranges(rows, MISSING_FEATURES)
     cols = []
     for f in MISSING_FEATURES:
@@ -204,7 +204,7 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     values stay NaN in the vector: the trees learn a side for them.
     """
     from pyspark.ml.feature import VectorAssembler
-    rows = split_rows(spark, tables_dir).cache()
+    rows = written(split_rows(spark, tables_dir))
     model = default_encoder().fit(rows.where(~F.col("is_validation")))
     names = model.feature_names()
     assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
@@ -235,10 +235,7 @@ GBT_PARAMS = BoostParams(max_depth=4, eta=0.1, n_estimators=150, subsample=1.0,
 def fit_model(train: DataFrame, params: BoostParams) -> FittedModel:
     """Fit the encoders and boosted trees on training rows only."""
     encoder = default_encoder().fit(train)
-    encoded = encoder.transform(train).cache()
-    ensemble = fit_boosted_trees(encoded, encoder.feature_names(), TARGET, params)
-    encoded.unpersist()
-    return FittedModel(encoder, ensemble)
+    return FittedModel(encoder, fit_boosted_trees(encoder.transform(train), encoder.feature_names(), TARGET, params))
 
 
 def _stamp() -> str:
@@ -248,7 +245,7 @@ def _stamp() -> str:
 def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit encoders and boosted trees as one saved model; score the validation part with the reloaded model."""
     ws = Workspace.for_input(spark, tables_dir)
-    rows = split_rows(spark, tables_dir).cache()
+    rows = written(split_rows(spark, tables_dir))
     model = fit_model(rows.where(~F.col("is_validation")), GBT_PARAMS)
     path = ws.model_path("customer_value_gbt", _stamp())
     model.save(spark, path, GBT_PARAMS.as_dict())
@@ -261,13 +258,13 @@ L2_LAMBDAS = [0.1, 1.0, 10.0]
 
 def train_gbt_l2(spark: SparkSession, tables_dir: str, lambdas: list[float] = L2_LAMBDAS) -> DataFrame:
     """Boosted trees with L2-shrunk leaves, one fit per reg_lambda, scored on the validation part."""
-    rows = split_rows(spark, tables_dir).cache()
+    rows = written(split_rows(spark, tables_dir))
     train, validation = rows.where(~F.col("is_validation")), rows.where(F.col("is_validation"))
     encoder = default_encoder().fit(train)
     names = encoder.feature_names()
     params = [BoostParams(max_depth=4, eta=0.1, n_estimators=150, subsample=1.0, reg_lambda=lam, seed=42)
               for lam in lambdas]
-    results = run_trials(encoder.transform(train).cache(), encoder.transform(validation), names, TARGET, params)
+    results = run_trials(encoder.transform(train), encoder.transform(validation), names, TARGET, params)
     parts = []
     for p, ensemble, _ in results:
         scored = FittedModel(encoder, ensemble).predict(validation)
@@ -294,11 +291,11 @@ def _trial_rows(trials: list[dict], results) -> list[tuple]:
 def tune_random_search(spark: SparkSession, tables_dir: str, n_trials: int = NUM_TRIALS,
                        seed: int = SPLIT_SEED) -> DataFrame:
     """Random search: draw trials from the grid, fit each, score on the holdout, mark the best."""
-    rows = split_rows(spark, tables_dir).cache()
+    rows = written(split_rows(spark, tables_dir))
     train, validation = rows.where(~F.col("is_validation")), rows.where(F.col("is_validation"))
     encoder = default_encoder().fit(train)
     trials = draw_trials(TUNING_GRID, n_trials, seed)
-    results = run_trials(encoder.transform(train).cache(), encoder.transform(validation).cache(),
+    results = run_trials(encoder.transform(train), encoder.transform(validation),
                          encoder.feature_names(), TARGET, [boost_params(t, seed) for t in trials])
     out = spark.createDataFrame(_trial_rows(trials, results), TRIAL_SCHEMA)
     best = Window.orderBy(F.col(TUNING_METRIC).asc_nulls_last(), F.col("trial"))
@@ -317,7 +314,7 @@ def model_training_run(spark: SparkSession, tables_dir: str, n_trials: int = NUM
         stored = latest_stored_dataset(spark, ws)
     dropped = stored.where(F.col(TARGET).isNull()).count()
     report(spark, ws, "model_training_run", "dropped_null_label", dropped)
-    rows = hash_split(labelled_rows(stored), ENTITY_KEY, seed, TEST_SIZE).cache()
+    rows = written(hash_split(labelled_rows(stored), ENTITY_KEY, seed, TEST_SIZE))
     train, validation = rows.where(~F.col("is_validation")), rows.where(F.col("is_validation"))
     encoder = default_encoder().fit(train)
     trials = draw_trials(TUNING_GRID, n_trials, seed)
@@ -327,7 +324,7 @@ def model_training_run(spark: SparkSession, tables_dir: str, n_trials: int = NUM
         path = ws.model_path(MAIN_MODEL, f"{run}_trial_{i:02d}")
         FittedModel(encoder, ensemble).save(spark, path, params.as_dict())
 
-    results = run_trials(encoder.transform(train).cache(), encoder.transform(validation).cache(),
+    results = run_trials(encoder.transform(train), encoder.transform(validation),
                          encoder.feature_names(), TARGET, [boost_params(t, seed) for t in trials], on_fitted=save)
     # Versions are registered once every trial has succeeded, in trial order.
     register_versions(spark, ws, [
@@ -350,7 +347,7 @@ def promote_trained(spark: SparkSession, tables_dir: str, metric: str = TUNING_M
     registry = ws.read_if_exists("model_registry")
     if registry is None:
         return spark.createDataFrame([], "model_name string, version_name string, score double")
-    winners = best_versions(registry, metric, mode).cache()
+    winners = written(best_versions(registry, metric, mode))
     ws.append(record_promotions(spark, winners, ws.read_if_exists(PROMOTIONS)).coalesce(1), PROMOTIONS)
     return winners
 

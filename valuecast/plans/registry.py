@@ -10,7 +10,7 @@ from valuecast.operators.registry import best_versions, flatten_versions, record
 from valuecast.plans.promoted import explain_versions
 from valuecast.plans.reports import report
 from valuecast.sources.tables import read_table
-from valuecast.sources.workspace import Workspace
+from valuecast.sources.workspace import Workspace, written
 
 PROMOTIONS = "promotions"
 
@@ -76,7 +76,7 @@ def model_promotion(spark: SparkSession, tables_dir: str, metric: str = TUNING_M
     Every winning version is explained on the first training rows.
     """
     ws = Workspace.for_input(spark, tables_dir)
-    winners = best_versions(read_table(spark, tables_dir, "model_versions"), metric, mode).cache()
+    winners = written(best_versions(read_table(spark, tables_dir, "model_versions"), metric, mode))
     promotions = record_promotions(spark, winners, ws.read_if_exists(PROMOTIONS))
     ws.append(promotions.coalesce(1), PROMOTIONS)
     explained = explain_versions(spark, tables_dir, winners, explain_rows)

@@ -48,6 +48,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return sc.getCheckpointDir()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table under the checkpoint folder, for steps that read the same rows several times.
+
+    Nothing stays in memory, and losing an executor costs only the tasks it was running.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Workspace:
     """Storage root of one input folder's outputs."""
 
