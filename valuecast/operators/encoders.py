@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 
 # An error about unknown categories lists at most this many.
 MOST_NAMED = 50
+# One-hot encoding makes a column of every category.
+MOST_CATEGORIES = 1000
 
 
 class UnknownCategoryError(ValueError):
@@ -53,8 +55,10 @@ def scaled(feature: str, lo: float | None, hi: float | None) -> Column:
 
 
 def fit_categories(df: DataFrame, feature: str) -> list[str]:
-    """Sorted distinct non-null values of a categorical feature (exact strings)."""
-    rows = df.where(F.col(feature).isNotNull()).select(feature).distinct().collect()
+    """Sorted distinct non-null values of a categorical feature (exact strings), ``MOST_CATEGORIES`` at most."""
+    rows = df.where(F.col(feature).isNotNull()).select(feature).distinct().limit(MOST_CATEGORIES + 1).collect()
+    if len(rows) > MOST_CATEGORIES:
+        raise ValueError(f"{feature} has over {MOST_CATEGORIES} categories, too many for one column each")
     return sorted(r[0] for r in rows)
 
 

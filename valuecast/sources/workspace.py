@@ -13,6 +13,7 @@ workspace is used.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import re
@@ -48,6 +49,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return sc.getCheckpointDir()
 
 
+def new_name(prefix: str) -> str:
+    """A name that no other run has and that sorts by time."""
+    return f"{prefix}_{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:6]}"
+
+
 def written(df: DataFrame) -> DataFrame:
     """``df`` as a table under the checkpoint folder, for steps that read the same rows several times.
 
