@@ -208,7 +208,7 @@ def baseline_profile(spark: SparkSession, baseline: DataFrame, features: Sequenc
     )
 
 
-def _drift_from_counts(counts: DataFrame, profile: DataFrame, group_cols: Sequence[str], cat: str) -> DataFrame:
+def drift_from_counts(counts: DataFrame, profile: DataFrame, group_cols: Sequence[str], cat: str) -> DataFrame:
     """PSI and Jensen-Shannon divergence per group and feature.
 
     ``counts`` holds (group_cols, feature, cat, n) for the categories a group
@@ -250,7 +250,7 @@ def numeric_drift(spark: SparkSession, current: DataFrame, baseline: DataFrame,
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("_sum"), F.count("value").alias("_cnt")
     )
     # The profile has features x 13 rows: a proven bound, so it is broadcast.
-    drift = _drift_from_counts(counts.select("window_start", "feature", "bin", "n"), F.broadcast(profile), ["window_start"], "bin")
+    drift = drift_from_counts(counts.select("window_start", "feature", "bin", "n"), F.broadcast(profile), ["window_start"], "bin")
     means = counts.groupBy("window_start", "feature").agg((F.sum("_sum") / F.sum("_cnt")).alias("mean_current"))
     base_means = small_copy(spark, _long_values(baseline, features, ranges, []).groupBy("feature").agg(
         F.avg("value").alias("mean_baseline")))
@@ -288,7 +288,7 @@ def categorical_drift(current: DataFrame, baseline: DataFrame,
         .groupBy("window_start", "feature", "category")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _drift_from_counts(counts, profile, ["window_start"], "category")
+    return drift_from_counts(counts, profile, ["window_start"], "category")
 
 
 def small_copy(spark: SparkSession, df: DataFrame) -> DataFrame:

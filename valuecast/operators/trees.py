@@ -1,9 +1,9 @@
 """Tree ensembles: representation, scoring and TreeSHAP explanations.
 
 A tree is stored level-ordered (node ``i`` has children ``2i+1`` and
-``2i+2``), with split feature (-1 at a leaf), threshold (``x <= t`` goes
-left), the side missing values take, leaf value and training cover. An
-ensemble is a base value plus the sum of its trees.
+``2i+2``) or with the places of its children, with split feature (-1 at a
+leaf), threshold (``x <= t`` goes left), the side missing values take, leaf
+value and training cover. An ensemble is a base value plus the sum of its trees.
 
 Scoring and explaining run per partition over Arrow batches, vectorised in
 numpy over rows and trees; the trees travel as a broadcast whose size is
@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +34,19 @@ class Tree:
     missing_left: list[bool]
     value: list[float]
     cover: list[float]
+    # Places of the children; level order if not given. Deep lopsided trees need them.
+    left: list[int] | None = None
+    right: list[int] | None = None
 
     @property
     def size(self) -> int:
         return len(self.feature)
 
+    def children(self, i: int) -> tuple[int, int]:
+        return (2 * i + 1, 2 * i + 2) if self.left is None else (self.left[i], self.right[i])
+
     def to_dict(self) -> dict:
-        return {k: getattr(self, k) for k in ("feature", "threshold", "missing_left", "value", "cover")}
+        return asdict(self)
 
 
 @dataclass
@@ -68,14 +74,18 @@ class Ensemble:
         mleft = np.ones((n, width), dtype=bool)
         val = np.zeros((n, width))
         cov = np.zeros((n, width))
+        left = np.tile(2 * np.arange(width) + 1, (n, 1))
+        right = left + 1
         for i, t in enumerate(self.trees):
+            if t.left is not None:
+                left[i, : t.size], right[i, : t.size] = t.left, t.right
             feat[i, : t.size] = t.feature
             thr[i, : t.size] = t.threshold
             mleft[i, : t.size] = t.missing_left
             val[i, : t.size] = t.value
             cov[i, : t.size] = t.cover
         return {"feature": feat, "threshold": thr, "missing_left": mleft, "value": val, "cover": cov,
-                "base": np.array(self.base), "n_trees": np.array(len(self.trees))}
+                "left": left, "right": right, "base": np.array(self.base), "n_trees": np.array(len(self.trees))}
 
     def expected_value(self) -> float:
         """Base plus each tree's cover-weighted mean leaf value: the SHAP base value."""
@@ -106,7 +116,7 @@ def leaf_indices(arrays: dict[str, np.ndarray], X: np.ndarray) -> np.ndarray:
             return idx
         x = X[rows, np.where(internal, f, 0)]
         go_left = np.where(np.isnan(x), mleft[t_index, idx], x <= thr[t_index, idx])
-        child = 2 * idx + 1 + (~go_left).astype(np.int64)
+        child = np.where(go_left, arrays["left"][t_index, idx], arrays["right"][t_index, idx])
         idx = np.where(internal & (child < width), child, idx)
         if not (internal & (child < width)).any():
             return idx
@@ -165,12 +175,11 @@ def score_each(df: DataFrame, ensembles: Sequence[Ensemble], column: str = "pred
 
 
 def _node_expression(tree: Tree, i: int, names: Sequence[str]) -> Column:
-    f = tree.feature[i]
-    if f < 0 or 2 * i + 2 >= tree.size:
+    f, children = tree.feature[i], tree.children(i)
+    if f < 0 or children[1] >= tree.size:
         return F.lit(float(tree.value[i]))
     x = F.col(names[f]).cast("double")
-    left = _node_expression(tree, 2 * i + 1, names)
-    right = _node_expression(tree, 2 * i + 2, names)
+    left, right = (_node_expression(tree, child, names) for child in children)
     missing = x.isNull() | F.isnan(x)
     cond = missing if tree.missing_left[i] else F.lit(False)
     return F.when(cond | (~missing & (x <= F.lit(float(tree.threshold[i])))), left).otherwise(right)
@@ -193,13 +202,13 @@ def _leaf_paths(tree: Tree) -> list[tuple[int, list[tuple[int, int, bool]]]]:
     def walk(i, path):
         if i >= tree.size:
             return
-        f = tree.feature[i]
-        if f < 0 or 2 * i + 2 >= tree.size:
+        f, (left, right) = tree.feature[i], tree.children(i)
+        if f < 0 or right >= tree.size:
             if tree.cover[i] > 0 or not path:
                 out.append((i, path))
             return
-        walk(2 * i + 1, path + [(i, f, True)])
-        walk(2 * i + 2, path + [(i, f, False)])
+        walk(left, path + [(i, f, True)])
+        walk(right, path + [(i, f, False)])
 
     walk(0, [])
     return out
@@ -223,7 +232,7 @@ def _shap_plan(tree: Tree) -> list[dict]:
             continue
         feats: dict[int, list] = {}
         for node, f, went_left in path:
-            child = 2 * node + 1 if went_left else 2 * node + 2
+            child = tree.children(node)[not went_left]
             zero = tree.cover[child] / tree.cover[node] if tree.cover[node] > 0 else 0.0
             entry = feats.setdefault(f, [1.0, []])
             entry[0] *= zero
