@@ -1,12 +1,15 @@
 """Class-based bigram language model: words are grouped into classes by exchange clustering.
 
 The probability of a word is that of its class after the previous word's class, times that
-of the word within its class. Classes of frequent words come from exchange clustering: each
-word in turn moves to the class that makes the class bigrams most likely. Less frequent
-words form two classes of their own, and the end of a text is a token with its own class.
-
-Word counts cover the whole training corpus and stay a distributed table. Only the most
-frequent words, a bounded number, travel to the tasks; the rest is joined.
+of the word within its class. Classes come from exchange clustering: words move to the class
+that makes the class bigrams most likely. The most common words move one at a time and give the
+classes their shape. Then all frequent words move in rounds: tasks count the classes around
+every word and pick its best one, and a random half of the words moves at once, so that
+neighbours do not chase each other. Rare words form a class of their own, as does the end of a
+text.
+
+Word counts cover the whole training corpus and stay a distributed table. Only frequent
+words, a bounded number, travel to the tasks; the rest is joined.
 """
 
 from __future__ import annotations
@@ -90,6 +93,114 @@ def exchange_classes(pairs: np.ndarray, classes: int, fixed: int, rounds: int =
     return of
 
 
+# Words whose neighbours are summed together.
+SLICE = 4096
+
+
+def neighbour_pairs(lines: DataFrame, of: np.ndarray, size: int) -> np.ndarray:
+    """Bigram counts of symbols, each word standing for symbol ``of`` its rank."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                symbol = of[np.frombuffer(value.as_buffer(), np.int32)]
+                table += np.bincount(symbol[:-1] * size + symbol[1:], minlength=size * size)
+        pair = np.flatnonzero(table)
+        yield pa.record_batch([pair, table[pair]], names=["pair", "n"])
+
+    rows = lines.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    pairs = np.zeros(size * size)
+    pairs[[r["pair"] for r in rows]] = [r["n"] for r in rows]
+    return pairs.reshape(size, size)
+
+
+def neighbour_counts(lines: DataFrame, of: np.ndarray, total: int) -> tuple[DataFrame, np.ndarray]:
+    """Classes around every frequent word, summed over the corpus, and the bigram counts of the classes.
+
+    ``of`` has the class of each symbol; the last two symbols are rare words and the end. The
+    table has a row per slice of words: counts of the classes after and before each [words, classes].
+    """
+    n = len(of) - 2
+    shape = (-(-n // SLICE) * SLICE, total)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        around, between = np.zeros((2, shape[0] * total), np.int32), np.zeros(total * total, np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                line = np.frombuffer(value.as_buffer(), np.int32)
+                group = of[line]
+                between += np.bincount(group[:-1] * total + group[1:], minlength=total * total)
+                for side, word, near in ((0, line[:-1], group[1:]), (1, line[1:], group[:-1])):
+                    known = word < n
+                    np.add.at(around[side], word[known].astype(np.int64) * total + near[known], np.int32(1))
+        around = around.reshape(2, -1, SLICE * total)
+        yield pa.record_batch([pa.array([-1], pa.int32()), pa.array([between.tobytes()], pa.binary())], names=["slice", "counts"])
+        for i in range(around.shape[1]):
+            yield pa.record_batch([pa.array([i], pa.int32()), pa.array([around[:, i].astype(np.int64).tobytes()], pa.binary())],
+                                  names=["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, running = None, None
+        for batch in batches:
+            for i, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                counts = np.frombuffer(counts.as_buffer(), np.int64)
+                if i != current:
+                    if running is not None:
+                        yield pa.record_batch([pa.array([current], pa.int32()), pa.array([running.tobytes()], pa.binary())], names=["slice", "counts"])
+                    current, running = i, counts.copy()
+                else:
+                    running += counts
+        if running is not None:
+            yield pa.record_batch([pa.array([current], pa.int32()), pa.array([running.tobytes()], pa.binary())], names=["slice", "counts"])
+
+    schema = "slice int, counts binary"
+    summed = stored(lines.mapInArrow(count, schema).repartition("slice").sortWithinPartitions("slice").mapInArrow(add, schema))
+    found = summed.where("slice = -1").first()
+    between = np.frombuffer(found["counts"], np.int64) if found else np.zeros(total * total)
+    return summed.where("slice >= 0"), between.reshape(total, total).astype(float)
+
+
+def best_classes(after: np.ndarray, before: np.ndarray, own: np.ndarray, between: np.ndarray, classes: int) -> np.ndarray:
+    """Class in which each word makes the class bigrams most likely, itself left out of its own class's counts."""
+    log = lambda x: np.log(np.maximum(x, 0.5))
+    rows, columns = between.sum(axis=1), between.sum(axis=0)
+    out, into = after.sum(axis=1), before.sum(axis=1)
+    gain = after @ log(between).T + before @ log(between) - out[:, None] * log(rows) - into[:, None] * log(columns)
+    at = np.arange(len(own))
+    gain[at, own] = (after * log(between[own] - after)).sum(axis=1) + (before * log(between.T[own] - before)).sum(axis=1) \
+        - out * log(rows[own] - out) - into * log(columns[own] - into)
+    return np.where(out + into > 0, gain[:, :classes].argmax(axis=1), own)
+
+
+def exchange_in_rounds(lines: DataFrame, of: np.ndarray, classes: int, total: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all symbols after moving frequent words in rounds, and the bigram counts of the classes."""
+    n = len(of) - 2
+    for number in range(rounds):
+        around, between = neighbour_counts(lines, of, total)
+        if number == rounds - 1 or not n:
+            break
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    own = of[i * SLICE:min((i + 1) * SLICE, n)]
+                    after, before = np.frombuffer(counts.as_buffer(), np.int64).reshape(2, SLICE, total)[:, :len(own)].astype(float)
+                    best = best_classes(after, before, own, between, classes)
+                    # At first every word needs a class; later each has an even chance to move.
+                    stays = np.random.default_rng([number, i]).random(len(own)) < (0.5 if number else 0.0)
+                    chosen = np.where(stays, own, best).astype(np.int64)
+                    yield pa.record_batch([pa.array([i], pa.int32()), pa.array([chosen.tobytes()], pa.binary())], names=["slice", "chosen"])
+
+        # One number per frequent word.
+        moved = around.mapInArrow(choose, "slice int, chosen binary").collect()
+        of = of.copy()
+        for row in moved:
+            chosen = np.frombuffer(row["chosen"], np.int64)
+            of[row["slice"] * SLICE:row["slice"] * SLICE + len(chosen)] = chosen
+    return of, between
+
+
 @dataclass(frozen=True)
 class ClassModel:
     """A fitted model. ``counts`` (word hash, n) is the table of all training words."""
@@ -122,12 +233,12 @@ def _frequent(counts: DataFrame, most: int) -> list:
 
 
 def fit_class_model(
-    docs: DataFrame, frequent: int = 250_000, clustered: int = 500, classes: int = 32
+    docs: DataFrame, frequent: int = 250_000, leading: int = 500, classes: int = 32, rounds: int = 6
 ) -> ClassModel:
     """Fit the model on the texts of ``docs`` (column text; a null text counts as empty).
 
-    ``frequent`` bounds the words that are sent to every task and ``clustered`` those that
-    exchange clustering sorts into ``classes``.
+    ``frequent`` bounds the words that are sent to every task; all of them are sorted into
+    ``classes``. The ``leading`` most common ones are exchanged one at a time first.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -153,33 +264,28 @@ def fit_class_model(
     order = np.argsort(by_rank)
     words = by_rank[order]
     word_n = np.array([r["n"] for r in top], np.int64)
-    clustered = min(clustered, len(words))
-    # Symbols of the bigram table: clustered words, other frequent words, all others, the end.
-    size = clustered + 3
     shared = docs.sparkSession.sparkContext.broadcast((words, order))
+    end = len(words) + 1
 
-    def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (words, order), table = shared.value, np.zeros(size * size, np.int64)
+    def rank_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, order = shared.value
         for hashes, edges in tokens(b.column(0) for b in batches):
-            rank = ranks(words, order, hashes)
-            symbol = np.where(rank == len(words), clustered + 1, np.minimum(rank, clustered))
             # The end of a text follows its last word and comes before the first word of the next.
-            line = np.r_[size - 1, np.insert(symbol, edges[1:], size - 1)]
-            table += np.bincount(line[:-1] * size + line[1:], minlength=size * size)
-        pair = np.flatnonzero(table)
-        yield pa.record_batch([pair, table[pair]], names=["pair", "n"])
+            line = np.r_[end, np.insert(ranks(words, order, hashes), edges[1:], end)].astype(np.int32)
+            yield pa.record_batch([pa.array([line.tobytes()], pa.binary())], names=["line"])
 
-    rows = docs.select("text").mapInArrow(pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
-    pairs = np.zeros(size * size)
-    pairs[[r["pair"] for r in rows]] = [r["n"] for r in rows]
-    pairs = pairs.reshape(size, size)
+    lines = stored(docs.select("text").mapInArrow(rank_words, "line binary"))
+
+    leading = min(leading, len(words))
+    # Symbols of the first bigram table: leading words, other frequent words, all others, the end.
+    size = leading + 3
+    pairs = neighbour_pairs(lines, np.r_[np.minimum(np.arange(len(words)), leading), leading + 1, leading + 2], size)
     of = exchange_classes(pairs, classes, fixed=3)
-    member = np.eye(classes + 3)[of]
-    between = member.T @ pairs @ member
+    word_class = np.r_[of[np.minimum(np.arange(len(words)), leading)], of[leading + 1], of[leading + 2]]
+    word_class, between = exchange_in_rounds(lines, word_class, classes, classes + 3, rounds)
     # Every class can follow every other: add its overall share with the weight of a few tokens.
     overall = (between.sum(axis=0) + 1) / (between.sum() + len(between))
     transitions = (between + 5 * overall) / (between.sum(axis=1, keepdims=True) + 5)
-    word_class = np.r_[of[np.minimum(np.arange(len(words)), clustered)], of[clustered + 1], of[clustered + 2]]
     in_class = np.bincount(word_class[:-2], word_n, classes + 3)
     emissions = np.r_[np.log10(word_n / in_class[word_class[:-2]]), 0.0, 0.0]
     rare_total = int(n_running - word_n.sum()) + (n_words - len(words)) + 1
