@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from valuecast.llm.common import stored, uniform
 from valuecast.llm.hashing import utf8
 
-# Insults that count before any label is seen.
+# Insults, and harmless phrases that hold one, for words that the labelled texts do not hold.
 INSULTS = (
     "asshole", "bastard", "bitch", "clown", "cunt", "dickhead", "disgusting", "dumbass", "fuck", "idiot",
     "imbecile", "loser", "moron", "motherfucker", "pathetic", "retard", "scum", "shithead", "slut", "stupid",
@@ -32,7 +32,6 @@ INSULTS = (
 )
 INSULT_WEIGHT = 4.0
 
-# Harmless phrases that hold a lexicon word.
 EXCEPTIONS = (
     "circus clown", "clown fish", "trash bag", "trash bin", "trash can", "trash collection", "trash folder", "pond scum",
 )
@@ -97,6 +96,8 @@ class Lexicon:
     def matcher(self):
         """A function from a folded text and its number of words to length-normalised weight."""
         automaton = ahocorasick.Automaton()
+        if not self.weights:
+            return lambda text, words: 0.0
         for entry, weight in self.weights.items():
             automaton.add_word(entry, (len(entry), weight))
         for phrase in self.exceptions:
@@ -124,61 +125,84 @@ def _sampled(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[DataFrame,
     return stored(docs.select("doc_id", "text").join(picked, "doc_id").select("text", "toxic")), sizes
 
 
-def fit_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    rows: int = 3000,
-    entries: int = 2000,
-    exceptions: Sequence[str] = EXCEPTIONS,
-) -> Lexicon:
-    """Learn a lexicon from labelled documents.
-
-    ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1; other values are
-    ignored, and one 1 outweighs zeros for the same id). ``rows`` bounds the labelled
-    documents used of each class, drawn by a hash of the id; ``entries`` bounds the lexicon.
-    Without usable labels the built-in insults are used alone.
-    """
-    sample, sizes = _sampled(docs, labels, rows)
+def _counted(sample: DataFrame, found: Callable[[list[str]], Iterable[str]]) -> DataFrame:
+    """In how many toxic and clean sample texts each thing stands that ``found`` sees in the folded words; '' counts all."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = {0: Counter(), 1: Counter()}
         for batch in batches:
-            seen = {0: Counter(), 1: Counter()}
             for (text, _), toxic in zip(fold(pa.array(batch["text"], pa.string())), batch["toxic"]):
-                seen[toxic].update(set(_entries(set(text.split()))))
-                seen[toxic][""] += 1
+                seen[toxic].update({"", *found(text.split())})
                 if len(seen[toxic]) > 100_000:
-                    yield counted(toxic, seen[toxic])
+                    yield table(toxic, seen[toxic])
                     seen[toxic].clear()
-            for toxic, counter in seen.items():
-                yield counted(toxic, counter)
+        yield from (table(toxic, counter) for toxic, counter in seen.items() if counter)
 
-    def counted(toxic: int, counter: Counter) -> pd.DataFrame:
+    def table(toxic: int, counter: Counter) -> pd.DataFrame:
         return pd.DataFrame({"entry": list(counter), "toxic": toxic, "n": list(counter.values())})
 
-    counts = sample.mapInPandas(count, "entry string, toxic int, n long").groupBy("entry").agg(
+    return sample.mapInPandas(count, "entry string, toxic int, n long").groupBy("entry").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
-        F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"),
-    )
-    counts = stored(counts.where("bad >= 4 OR entry = ''"))
-    bad_all, good_all = next(((r["bad"], r["good"]) for r in counts.where("entry = ''").collect()), (0, 0))
-    weight = F.log((F.col("bad") + 0.5) / (bad_all + 1)) - F.log((F.col("good") + 0.5) / (good_all + 1))
+        F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"))
+
+
+def _telling(counts: DataFrame, of: str, against: str) -> list:
+    """Entries that mark texts of one kind well beyond chance, the most telling first."""
+    whole = counts.where("entry = ''").first()
+    if whole is None or not whole["bad"] or not whole["good"]:
+        return []
+    weight = F.log((F.col(of) + 0.5) / (whole[of] + 1)) - F.log((F.col(against) + 0.5) / (whole[against] + 1))
     # Evidence well above what chance gives the many entries that are tried.
-    best = counts.where("entry != ''").withColumn("weight", weight).withColumn("evidence", F.col("bad") * weight).where(
+    return counts.where(f"entry != '' AND {of} >= 4").withColumn("weight", weight).withColumn("evidence", F.col(of) * weight).where(
         "weight >= 2.5 AND evidence >= 20"
-    ).orderBy(F.desc("evidence"), F.desc(F.length(F.trim("entry"))), F.length("entry"), "entry").limit(entries).collect()
-    weights = {f" {fold_phrase(word)}": INSULT_WEIGHT for word in INSULTS}
-    for row in best:
-        entry = row["entry"]
-        if not any(entry.startswith(known) or known.startswith(entry) for known in weights):
-            weights[entry] = row["weight"]
-    lexicon = Lexicon(weights, tuple(exceptions), 1.0)
+    ).orderBy(F.desc("evidence"), F.desc(F.length(F.trim("entry"))), F.length("entry"), "entry").collect()
+
+
+def fit_lexicon(docs: DataFrame, labels: DataFrame, rows: int = 3000) -> Lexicon:
+    """Learn a lexicon and its exception phrases from labelled documents.
+
+    ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1; other values are
+    ignored, and one 1 outweighs zeros for the same id). ``rows`` bounds the labelled
+    documents used of each class, drawn by a hash of the id, and with them the lexicon.
+    A short list of insults stands in for words that none of these documents holds.
+    """
+    sample, sizes = _sampled(docs, labels, rows)
+    insults = {f" {fold_phrase(word)}": word for word in INSULTS}
+    counts = _counted(sample, lambda words: _entries(set(words)))
+    counts = stored(counts.where((F.col("bad") >= 4) | F.col("entry").isin("", *insults, *[f"{i} " for i in insults])))
+    judged = {row["entry"].rstrip() for row in counts.where(F.col("entry").isin(*insults, *[f"{i} " for i in insults])).collect()}
+
+    weights, begun = {}, set()
+
+    def learn(entry: str, weight: float) -> None:
+        heads = [entry[:i] for i in range(1, len(entry) + 1)]
+        # An entry that begins another one, or is begun by one, says the same again.
+        if entry not in begun and not any(head in weights for head in heads):
+            weights[entry] = weight
+            begun.update(heads)
+
+    for row in _telling(counts, "bad", "good"):
+        learn(row["entry"], row["weight"])
+
+    def phrases(words: list[str]) -> Iterator[str]:
+        for i, word in enumerate(words):
+            padded = f" {word} "
+            if any(padded[:n] in weights for n in range(2, len(padded) + 1)):
+                yield from (" ".join(words[max(i - 1, 0):i + 1]), " ".join(words[i:i + 2]))
+
+    excused = [row["entry"] for row in _telling(stored(_counted(sample, phrases)), "good", "bad") if " " in row["entry"]] if weights else []
+    unjudged = [insult for insult in insults if insult not in judged]
+    for insult in unjudged:
+        learn(insult, INSULT_WEIGHT)
+    excused += [phrase for phrase in EXCEPTIONS if any(insult in f" {fold_phrase(phrase)}" for insult in unjudged)]
+    lexicon = Lexicon(weights, tuple(excused), 1.0)
     return Lexicon(weights, lexicon.exceptions, _middle(sample, lexicon, sizes))
 
 
 def _middle(sample: DataFrame, lexicon: Lexicon, sizes: dict[int, int]) -> float:
     """The density that splits toxic from clean sample documents with the fewest errors."""
     rows = sample.select("toxic", density(lexicon, F.col("text")).alias("x")).toPandas()
-    lowest = min(lexicon.weights.values()) / math.log(100_000)  # one match in a very long text
+    lowest = min(lexicon.weights.values(), default=1.0) / math.log(100_000)  # one match in a very long text
     if not {0, 1} <= set(rows["toxic"]):
         return lowest
     x, toxic = rows["x"].to_numpy(), rows["toxic"].to_numpy() == 1
