@@ -111,7 +111,7 @@ def test_long_running_monitor_matches_batch(spark, odd, scratch_dir):
         query.processAllAvailable()
     finally:
         query.stop()
-    out = spark.read.parquet(ws.table_path("monitor_stream_daily"))
+    out = ws.read("monitor_stream_daily")
     assert_same(out, duckdb_result(odd, ms.MONITOR_STREAM_SQL), rel=1e-7)
 
 

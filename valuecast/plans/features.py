@@ -118,13 +118,13 @@ def store_feature_view(spark: SparkSession, ws: Workspace, rows: DataFrame,
     for name, text in FEATURE_DESCRIPTIONS.items():
         described = described.withMetadata(name, {"comment": text})
     path = ws.dataset_path(FEATURE_VIEW, version)
-    described.write.mode("overwrite").parquet(path)
+    stored = ws.replace(described, path)
     meta = spark.createDataFrame(
         [(FEATURE_VIEW, version, "customer", json.dumps([ENTITY_KEY]), json.dumps(FEATURE_DESCRIPTIONS), path)],
         "view string, version string, entity string, join_keys string, descriptions string, location string",
     ).withColumn("registered_at", F.localtimestamp())
     ws.append(meta.coalesce(1), "feature_views")
-    return spark.read.parquet(path)
+    return stored
 
 
 def customer_feature_view(spark: SparkSession, tables_dir: str) -> DataFrame:

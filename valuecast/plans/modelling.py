@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from valuecast.config import (
     ENTITY_KEY,
+    FEATURE_VIEW,
+    FEATURE_VIEW_VERSION,
     FEATURES,
     MAIN_MODEL,
     NUM_TRIALS,
@@ -402,8 +404,8 @@ def batch_scoring_run(spark: SparkSession, tables_dir: str, strict: bool = False
     """
     ws = Workspace.for_input(spark, tables_dir)
     live = live_model(spark, ws)
-    view_path = ws.dataset_path("customer_feature_view", "V_1")
-    rows = spark.read.parquet(view_path) if ws.exists(view_path) else feature_rows(spark, tables_dir)
+    view = ws.current(ws.dataset_path(FEATURE_VIEW, FEATURE_VIEW_VERSION))
+    rows = spark.read.parquet(view) if view else feature_rows(spark, tables_dir)
     if live is None:
         report(spark, ws, "batch_scoring_run", "skipped", "no live version of " + MAIN_MODEL)
         return rows.withColumn("prediction", F.lit(None).cast("double")).select(*PREDICTION_COLUMNS).limit(0)

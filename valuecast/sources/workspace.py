@@ -24,6 +24,8 @@ from pyspark.sql.utils import AnalysisException
 
 # Each append writes a folder of its own, so jobs that append at once never share one.
 ENTRY = "entry-"
+# So does each replacement; the newest finished one is current, and results read before stay readable.
+RUN = "run"
 WORKSPACE_SETTING = "valuecast.workspace.dir"
 
 
@@ -103,10 +105,23 @@ class Workspace:
         except AnalysisException:
             return False
 
+    def current(self, path: str) -> str | None:
+        """Folder of the newest finished replacement of what is kept under ``path``."""
+        sc = self.spark.sparkContext
+        finished = sc._jvm.org.apache.hadoop.fs.Path(f"{path}/{RUN}_*/_SUCCESS")
+        found = finished.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(finished) or []
+        return max((f.getPath().getParent().toString() for f in found), default=None)
+
+    def replace(self, df: DataFrame, path: str) -> DataFrame:
+        """Make ``df`` the current content of ``path`` and return the stored rows."""
+        folder = f"{path}/{new_name(RUN)}"
+        df.write.parquet(folder)
+        return self.spark.read.parquet(folder)
+
     def _files(self, name: str) -> str:
-        """Where a table's files are: the folders of its appends, or the table folder itself."""
+        """Where a table's files are: its current replacement, the folders of its appends, or the table folder itself."""
         entries = f"{self.table_path(name)}/{ENTRY}*"
-        return entries if self.exists(entries) else self.table_path(name)
+        return self.current(self.table_path(name)) or (entries if self.exists(entries) else self.table_path(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._files(name))
@@ -117,9 +132,7 @@ class Workspace:
 
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
         """Replace a table with ``df`` and return the stored rows."""
-        path = self.table_path(name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.replace(df, self.table_path(name))
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Add rows to a table that is only ever appended to, and return all of its rows."""

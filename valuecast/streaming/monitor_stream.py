@@ -26,6 +26,7 @@ from valuecast.sources.tables import SCHEMAS
 from valuecast.sources.workspace import Workspace
 
 REFRESH_INTERVAL = "1 hour"
+DAILY = "monitor_stream_daily"
 Y, P = "monthly_customer_value", "prediction"
 
 
@@ -54,10 +55,9 @@ def _start(spark: SparkSession, ws: Workspace, log_stream: DataFrame, trigger: d
     query first starts and is then fixed by its checkpoint, so it is set only
     around ``start`` and the session's value is restored.
     """
-    out = ws.table_path("monitor_stream_daily")
     ws.checkpoint_dir()
     writer = (daily_quality(log_stream).writeStream.outputMode("complete")
-              .foreachBatch(lambda batch, batch_id: batch.write.mode("overwrite").parquet(out))
+              .foreachBatch(lambda batch, batch_id: ws.overwrite(batch, DAILY) and None)
               .option("checkpointLocation", ws.path("_streams", "monitor")).trigger(**trigger))
     if state_partitions is None:
         return writer.start()
@@ -74,7 +74,7 @@ def run_monitor(spark: SparkSession, ws: Workspace, log_stream: DataFrame, trigg
     """Apply every available micro-batch of the log and return the aggregate table."""
     query = _start(spark, ws, log_stream, trigger or {"availableNow": True}, state_partitions)
     query.awaitTermination()
-    return spark.read.parquet(ws.table_path("monitor_stream_daily"))
+    return ws.read(DAILY)
 
 
 def start_monitor(spark: SparkSession, ws: Workspace, log_stream: DataFrame, interval: str = REFRESH_INTERVAL,
