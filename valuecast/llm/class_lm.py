@@ -94,7 +94,21 @@ def exchange_classes(pairs: np.ndarray, classes: int, fixed: int, rounds: int =
 
 
 # Words whose neighbours are summed together.
-SLICE = 4096
+SLICE = 1024
+
+
+def joined_lines(batches: Iterator[pa.RecordBatch], end: int, most: int = 1 << 20) -> Iterator[np.ndarray]:
+    """Ranks of the words of many texts in a row, each text closed by ``end``; pieces overlap by one symbol.
+
+    The end of a text comes before the first word of the next.
+    """
+    for batch in batches:
+        column = batch.column(0)
+        _, offsets, data = column.buffers()
+        at = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1] // 4
+        line = np.r_[np.int32(end), np.frombuffer(data, np.int32)[at[0]:at[-1]]] if len(column) else np.zeros(0, np.int32)
+        for first in range(0, len(line) - 1, most):
+            yield line[first:first + most + 1]
 
 
 def neighbour_pairs(lines: DataFrame, of: np.ndarray, size: int) -> np.ndarray:
@@ -102,10 +116,9 @@ def neighbour_pairs(lines: DataFrame, of: np.ndarray, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for value in batch.column(0):
-                symbol = of[np.frombuffer(value.as_buffer(), np.int32)]
-                table += np.bincount(symbol[:-1] * size + symbol[1:], minlength=size * size)
+        for line in joined_lines(batches, len(of) - 1):
+            symbol = of[line]
+            table += np.bincount(symbol[:-1] * size + symbol[1:], minlength=size * size)
         pair = np.flatnonzero(table)
         yield pa.record_batch([pair, table[pair]], names=["pair", "n"])
 
@@ -126,14 +139,12 @@ def neighbour_counts(lines: DataFrame, of: np.ndarray, total: int) -> tuple[Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         around, between = np.zeros((2, shape[0] * total), np.int32), np.zeros(total * total, np.int64)
-        for batch in batches:
-            for value in batch.column(0):
-                line = np.frombuffer(value.as_buffer(), np.int32)
-                group = of[line]
-                between += np.bincount(group[:-1] * total + group[1:], minlength=total * total)
-                for side, word, near in ((0, line[:-1], group[1:]), (1, line[1:], group[:-1])):
-                    known = word < n
-                    np.add.at(around[side], word[known].astype(np.int64) * total + near[known], np.int32(1))
+        for line in joined_lines(batches, n + 1):
+            group = of[line]
+            between += np.bincount(group[:-1] * total + group[1:], minlength=total * total)
+            for side, word, near in ((0, line[:-1], group[1:]), (1, line[1:], group[:-1])):
+                known = word < n
+                np.add.at(around[side], word[known].astype(np.int64) * total + near[known], np.int32(1))
         around = around.reshape(2, -1, SLICE * total)
         yield pa.record_batch([pa.array([-1], pa.int32()), pa.array([between.tobytes()], pa.binary())], names=["slice", "counts"])
         for i in range(around.shape[1]):
@@ -270,9 +281,9 @@ def fit_class_model(
     def rank_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, order = shared.value
         for hashes, edges in tokens(b.column(0) for b in batches):
-            # The end of a text follows its last word and comes before the first word of the next.
-            line = np.r_[end, np.insert(ranks(words, order, hashes), edges[1:], end)].astype(np.int32)
-            yield pa.record_batch([pa.array([line.tobytes()], pa.binary())], names=["line"])
+            line = np.insert(ranks(words, order, hashes), edges[1:], end).astype(np.int32)
+            ends = ((edges + np.arange(len(edges))) * line.itemsize).astype(np.int32)
+            yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(line)])], names=["line"])
 
     lines = stored(docs.select("text").mapInArrow(rank_words, "line binary"))
 
