@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -296,12 +297,32 @@ def test_class_model_scores(docs, frequent):
     tokens = {d: (t or "").encode().lower().split() + [None] for d, t, *_ in corpus()}
     train = Counter(w for d, t in tokens.items() if d % 2 for w in t)
     total, distinct = sum(train.values()), len(train)
-    model = class_lm.fit_class_model(docs.where("doc_id % 2 = 1"), frequent=frequent, clustered=20, classes=4)
+    model = class_lm.fit_class_model(docs.where("doc_id % 2 = 1"), frequent=frequent, leading=20, classes=4)
+    hashes = {w: next(class_lm.tokens([pa.array([w.decode()])]))[0][0] for t in tokens.values() for w in t if w}
+    rank = dict(zip(model.words.tolist(), model.order.tolist()))
+    # All frequent words have one of the four classes; rare words and the end have their own.
+    assert set(model.word_class[:-2]) <= set(range(4)) and model.word_class[-2:].tolist() == [5, 6]
+    of = lambda w: int(model.word_class[-1 if w is None else rank.get(int(hashes[w]), -2)])
+
+    pairs = np.zeros((7, 7))
+    for d, t in tokens.items():
+        for before, after in zip([None, *t], t) if d % 2 else ():
+            pairs[of(before), of(after)] += 1
+    share = (pairs.sum(axis=0) + 1) / (pairs.sum() + 7)
+    follows = (pairs + 5 * share) / (pairs.sum(axis=1, keepdims=True) + 5)
+    in_class = Counter()
+    for w, n in train.items():
+        in_class[of(w)] += n
+    unseen = in_class[5] + sum(of(w) == 5 for w in train if w) + 1
+
     for r in rows(class_lm.score_texts(model, docs.select("doc_id", "text"))):
         words = tokens[r["doc_id"]]
         base = sum(math.log10((train[w] + 1) / (total + distinct + 1)) for w in words)
         assert r["n_tokens"] == len(words) and r["n_known"] == sum(w in train for w in words)
-        assert r["base_score"] == pytest.approx(base) and r["score"] < 0
+        assert r["base_score"] == pytest.approx(base)
+        score = sum(math.log10(follows[of(b), of(w)]) for b, w in zip([None, *words], words))
+        score += sum(math.log10((train[w] + 1) / unseen if of(w) == 5 else train[w] / in_class[of(w)]) for w in words if w)
+        assert r["score"] == pytest.approx(score)
     assert model.n_tokens == total
 
 

@@ -21,6 +21,7 @@ from valuecast.llm.hashing import Hasher, portions
 from valuecast.llm.repeats import anchors, by_document, removal, repeated
 
 # Suffixes sorted at once in a task, and kinds of surroundings of one anchor that one task compares.
+# Every further piece of an anchor adds its unmatched windows to those compared across pieces.
 ROWS = 50_000
 PIECE = 20_000
 
@@ -132,48 +133,51 @@ def later_windows(group: np.ndarray, texts: list[bytes], offset: np.ndarray, win
 
 
 def repeated_substrings(docs: DataFrame, window: int = 100, gram: int = 32) -> DataFrame:
-    """Stretches (doc_id, first, last in bytes) covered by windows that also start earlier.
+    """Stretches (row, first, last in bytes) covered by windows that also start earlier.
 
-    Earlier means a smaller doc_id, or the same one and an earlier start. Ids must be unique.
+    ``docs`` has doc_id, text and a unique ``row``. Earlier means a smaller doc_id, then a
+    smaller row, then an earlier start.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            ids = batch.column(0)
-            for row, data, offsets in portions(batch.column(1), 1 << 18):
+            ids, keys = batch.column(0), batch.column(1)
+            for row, data, offsets in portions(batch.column(2), 1 << 18):
                 a = anchors(hasher, hasher.prefix(hasher.codes[data]), offsets, window, gram)
+                text = pa.array(a["text"] + row)
                 yield pa.record_batch([
-                    ids.take(pa.array(a["text"] + row)), (a["start"] - offsets[a["text"]]).astype(np.int32),
+                    ids.take(text), keys.take(text), (a["start"] - offsets[a["text"]]).astype(np.int32),
                     a["width"].astype(np.int16), (a["at"] - a["start"]).astype(np.int16), a["gram"], a["segment"],
-                ], names=["doc_id", "start", "width", "offset", "gram", "segment"])
+                ], names=["doc_id", "row", "start", "width", "offset", "gram", "segment"])
 
-    schema = "doc_id long, start int, width short, offset short, gram long, segment long"
-    places = stored(docs.select("doc_id", "text").mapInArrow(scan, schema))
+    schema = "doc_id long, row long, start int, width short, offset short, gram long, segment long"
+    # Scanned twice rather than stored whole: most places go as soon as the repeated anchors are known.
+    places = docs.select("doc_id", "row", "text").mapInArrow(scan, schema)
     places = stored(places.join(repeated(places, "gram"), "gram", "left_semi"))
     # Of places with the same surroundings, all but the first repeat as a whole.
     kinds = stored(places.groupBy("gram", "segment").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "width", "offset")).alias("one")))
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "row", "start", "width", "offset")).alias("one")))
     whole = places.join(kinds.where("n > 1").select("gram", "segment", "one"), ["gram", "segment"]).where(
-        "NOT (doc_id <=> one.doc_id AND start = one.start)"
-    ).select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("width") + window).alias("last"))
+        "NOT (row = one.row AND start = one.start)"
+    ).select("row", F.col("start").alias("first"), (F.col("start") + F.col("width") + window).alias("last"))
     # The first of each kind meets the other kinds; very common anchors are dealt in pieces.
     many = stored(kinds.groupBy("gram").count().where("count > 1").select(
         "gram", F.ceil(F.col("count") / PIECE).cast("int").alias("pieces")))
     mixed = kinds.join(many, "gram").select(
-        "one.*", "gram", "pieces", F.pmod(F.xxhash64("one.doc_id", "one.start"), F.col("pieces")).cast("int").alias("piece"))
+        "one.*", "gram", "pieces", F.pmod(F.xxhash64("one.row", "one.start"), F.col("pieces")).cast("int").alias("piece"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, found in zip(batch.column(0), batch.column(1), batch.column(2)):
+            for doc, row, text, found in zip(*batch.columns):
                 data = text.as_py().encode("utf-8", "surrogatepass")
                 spots = found.values
                 ends = zip(spots.field("start").to_pylist(), spots.field("width").to_pylist())
                 yield pa.record_batch([
-                    pa.array([doc.as_py()] * len(spots), pa.int64()),
+                    *[pa.array([key.as_py()] * len(spots), pa.int64()) for key in (doc, row)],
                     *[spots.field(n) for n in ("start", "offset", "gram", "pieces", "piece")],
                     pa.array([data[s:s + w + window] for s, w in ends], pa.binary()),
-                ], names=["doc_id", "start", "offset", "gram", "pieces", "piece", "around"])
+                ], names=["doc_id", "row", "start", "offset", "gram", "pieces", "piece", "around"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -190,19 +194,19 @@ def repeated_substrings(docs: DataFrame, window: int = 100, gram: int = 32) -> D
             table = pa.Table.from_batches(held).combine_chunks()
             yield _compared(table, _group(table), window)
 
-    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
-    spots = by_document(mixed, start="start", width="width", offset="offset", gram="gram", pieces="pieces", piece="piece")
-    around = texts.join(spots, F.expr("doc_id <=> _doc")).select("doc_id", "text", "found").mapInArrow(
-        cut, "doc_id long, start int, offset short, gram long, pieces int, piece int, around binary")
+    texts = docs.where("text IS NOT NULL").select("doc_id", "row", "text")
+    spots = by_document(mixed.drop("doc_id").withColumnRenamed("row", "doc_id"), start="start", width="width", offset="offset", gram="gram", pieces="pieces", piece="piece")
+    around = texts.join(spots, F.expr("row = _doc")).select("doc_id", "row", "text", "found").mapInArrow(
+        cut, "doc_id long, row long, start int, offset short, gram long, pieces int, piece int, around binary")
     compared = stored(
-        around.repartition("gram", "piece").sortWithinPartitions("gram", "piece", "doc_id", "start")
-        .mapInArrow(compare, "doc_id long, first int, last int, window long"))
+        around.repartition("gram", "piece").sortWithinPartitions("gram", "piece", "doc_id", "row", "start")
+        .mapInArrow(compare, "doc_id long, row long, first int, last int, window long"))
     # Windows of anchors in several pieces that came first in their piece still meet across pieces.
     open_ = compared.where("window IS NOT NULL")
-    firsts = open_.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("one")).where("n > 1")
-    across = open_.join(firsts, "window").where("NOT (doc_id <=> one.doc_id AND first = one.first)")
-    return whole.union(compared.where("window IS NULL").select("doc_id", "first", "last")).union(
-        across.select("doc_id", "first", "last"))
+    firsts = open_.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row", "first")).alias("one")).where("n > 1")
+    across = open_.join(firsts, "window").where("NOT (row = one.row AND first = one.first)")
+    return whole.union(compared.where("window IS NULL").select("row", "first", "last")).union(
+        across.select("row", "first", "last"))
 
 
 def _group(table: pa.Table) -> np.ndarray:
@@ -215,7 +219,7 @@ def _compared(table: pa.Table, group: np.ndarray, window: int) -> pa.RecordBatch
     """Repeated stretches of a run of rows, and the hashes of first windows that other pieces may hold."""
     around = table.column("around").to_pylist()
     later = later_windows(group, around, table.column("offset").to_numpy().astype(np.int64), window)
-    doc, start = table.column("doc_id"), table.column("start").to_numpy().astype(np.int64)
+    doc, key, start = table.column("doc_id"), table.column("row"), table.column("start").to_numpy().astype(np.int64)
     edge = np.diff(np.pad(later, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     row, first = np.nonzero(edge == 1)
     last = np.nonzero(edge == -1)[1] - 1 + window
@@ -232,11 +236,11 @@ def _compared(table: pa.Table, group: np.ndarray, window: int) -> pa.RecordBatch
     hashes = hasher.between(hasher.prefix(hasher.codes[data]), base[at] + begin, base[at] + begin + window)
     rows = np.r_[row, at]
     return pa.record_batch([
-        doc.take(pa.array(rows)).combine_chunks(),
+        *[ids.take(pa.array(rows)).combine_chunks() for ids in (doc, key)],
         pa.array((start[rows] + np.r_[first, begin]).astype(np.int32)),
         pa.array((start[rows] + np.r_[last, begin + window]).astype(np.int32)),
         pa.array(np.r_[np.zeros(len(row), np.int64), hashes.view(np.int64)], mask=np.arange(len(rows)) < len(row)),
-    ], names=["doc_id", "first", "last", "window"])
+    ], names=["doc_id", "row", "first", "last", "window"])
 
 
 def remove_repeated_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
@@ -245,11 +249,10 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
     Removes each byte covered by a string of ``window`` bytes that also starts earlier: in a
     document with a smaller id, or earlier in the same one. Strings are judged on the input
     and never cross documents. Null texts are empty; a null id comes before all others. Rows
-    that share an id are documents of their own, in an order drawn from their texts.
+    that share an id are documents of their own, in the order of the input.
     """
-    # Keys rise with the ids, so the smaller key is the earlier document.
-    keyed = with_row_keys(docs.select("doc_id", "text").orderBy("doc_id", F.xxhash64("text")))
-    found = repeated_substrings(keyed.select(F.col("_row").alias("doc_id"), "text"), window)
-    cut = by_document(stored(found), first="first", last="last")
+    keyed = with_row_keys(docs.select("doc_id", "text"))
+    found = repeated_substrings(keyed.withColumnRenamed("_row", "row"), window)
+    cut = by_document(stored(found.withColumnRenamed("row", "doc_id")), first="first", last="last")
     joined = keyed.join(cut, F.expr("_row = _doc"), "left")
     return joined.select("doc_id", removal("text", "found", words=False).alias("removal"))
