@@ -33,9 +33,10 @@ def next_versions(catalog: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def latest_versions(catalog: DataFrame) -> DataFrame:
-    """The catalog row with the greatest version number per dataset name."""
+    """The catalog row with the greatest version number per dataset name, ties by version name, then by dataset id if there is one."""
+    number = [c for c in ("dataset_id",) if c in catalog.columns]
     best = catalog.groupBy("dataset_name").agg(
-        F.max(F.struct(version_number().alias("n"), "version_name", "location", "row_count")).alias("_b")
+        F.max(F.struct(version_number().alias("n"), "version_name", *number, "location", "row_count")).alias("_b")
     )
     return best.select("dataset_name", "_b.version_name", "_b.location", "_b.row_count")
 

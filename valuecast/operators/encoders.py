@@ -86,6 +86,20 @@ def unknown_categories(rows: DataFrame, known: DataFrame, features: Sequence[str
     )
 
 
+def refuse_unknown_categories(rows: DataFrame, known: dict[str, list[str]]) -> None:
+    """Raise UnknownCategoryError, naming the values, if a feature holds values that are not among its ``known`` ones."""
+    found = [F.when(~F.col(f).isin(list(values)), F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")))
+             for f, values in known.items()]
+    if not found:
+        return
+    unknown = rows.select(F.explode(F.array_compact(F.array(*found))).alias("u")).select("u.*").distinct()
+    named = unknown.orderBy("feature", "value").limit(MOST_NAMED + 1).collect()
+    if named:
+        more = " and more" if len(named) > MOST_NAMED else ""
+        raise UnknownCategoryError(
+            "unknown categories: " + ", ".join(f"{r.feature}={r.value!r}" for r in named[:MOST_NAMED]) + more)
+
+
 def sentinel_pair(value: Column, low: float, high: float) -> tuple[Column, Column]:
     """The value twice, NULL filled with ``low`` in one copy and ``high`` in the other."""
     return F.coalesce(value, F.lit(low)), F.coalesce(value, F.lit(high))
@@ -172,17 +186,7 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
 
     def refuse_unknown(self, dataset: DataFrame) -> None:
         """Raise UnknownCategoryError, naming the values, if ``dataset`` holds categories not seen in fitting."""
-        known = self.state()["categories"] | json.loads(self.getOrDefault(self.ordinalLevels))
-        found = [F.when(~F.col(f).isin(list(values)), F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")))
-                 for f, values in known.items()]
-        if not found:
-            return
-        unknown = dataset.select(F.explode(F.array_compact(F.array(*found))).alias("u")).select("u.*").distinct()
-        named = unknown.orderBy("feature", "value").limit(MOST_NAMED + 1).collect()
-        if named:
-            more = " and more" if len(named) > MOST_NAMED else ""
-            raise UnknownCategoryError(
-                "unknown categories: " + ", ".join(f"{r.feature}={r.value!r}" for r in named[:MOST_NAMED]) + more)
+        refuse_unknown_categories(dataset, self.state()["categories"] | json.loads(self.getOrDefault(self.ordinalLevels)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if self.getOrDefault(self.strict):

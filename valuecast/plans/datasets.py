@@ -41,6 +41,6 @@ def dataset_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 DATASET_LATEST_VERSION_SQL = """
 SELECT dataset_name, version_name, location, row_count FROM (
   SELECT *, row_number() OVER (PARTITION BY dataset_name ORDER BY TRY_CAST(split_part(version_name, '_', -1) AS BIGINT)
-         DESC NULLS LAST, version_name DESC, location DESC NULLS LAST, row_count DESC NULLS LAST) AS rn
+         DESC NULLS LAST, version_name DESC, dataset_id DESC) AS rn
   FROM dataset_catalog) WHERE rn = 1
 """
