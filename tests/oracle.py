@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "customers", "purchase_behavior", "prediction_log", "model_versions",
-    "dataset_catalog", "training_rows", "subscribers", "usage_behavior",
+    "dataset_catalog", "training_rows", "subscribers", "usage_behavior", "orders", "lineitem",
 ]
 
 
