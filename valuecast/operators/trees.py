@@ -174,6 +174,24 @@ def score_each(df: DataFrame, ensembles: Sequence[Ensemble], column: str = "pred
     return df.mapInArrow(run, out_schema)
 
 
+def score_chosen(df: DataFrame, ensembles: Sequence[Ensemble], choice: str, prediction_col: str = "prediction") -> DataFrame:
+    """Add the prediction of the ensemble whose number ``choice`` holds. All must share their feature list."""
+    df = df.drop(prediction_col)
+    shared = df.sparkSession.sparkContext.broadcast([e.arrays() for e in ensembles])
+    names = list(ensembles[0].features)
+    out_schema = T.StructType(df.schema.fields + [T.StructField(prediction_col, T.DoubleType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            X, chosen = _matrix(b, names), b.column(b.schema.get_field_index(choice)).to_numpy()
+            found = np.empty(len(X))
+            for number in np.unique(chosen):
+                found[chosen == number] = predict_numpy(shared.value[number], X[chosen == number])
+            yield pa.RecordBatch.from_arrays(b.columns + [pa.array(found)], names=[*b.schema.names, prediction_col])
+
+    return df.mapInArrow(run, out_schema)
+
+
 def _node_expression(tree: Tree, i: int, names: Sequence[str]) -> Column:
     f, children = tree.feature[i], tree.children(i)
     if f < 0 or children[1] >= tree.size:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from valuecast.config import MAIN_MODEL
 from valuecast.operators import monitor as m
-from valuecast.operators.order_statistics import kth_smallest
+from valuecast.operators.order_statistics import kth_smallest, quantiles
 from valuecast.sources.tables import SCHEMAS, read_table
 from valuecast.sources.workspace import written
 
@@ -47,14 +47,7 @@ def weak_slices(rows: DataFrame, traits: list[str], numbers: list[str], error: s
     level before kept, which also bounds their number. Rows are first summed per combination of
     all traits, so each level reads that summary.
     """
-    values = written(rows.select(F.inline(F.array(*[F.struct(F.lit(t).alias("g"), F.col(t).cast("double").alias("x")) for t in numbers])))
-                     .where("x IS NOT NULL")) if numbers else None
-    quartiles: dict[str, list[float]] = {t: [] for t in numbers}
-    if numbers:
-        ranks = values.groupBy("g").agg(F.count("*").alias("n")).select(
-            "g", F.explode(F.array(*[F.ceil(F.col("n") * i / 4).cast("long") for i in (1, 2, 3)])).alias("k"))
-        for r in kth_smallest(values, ranks.distinct()).join(ranks, ["g", "k"]).collect():  # three numbers per trait
-            quartiles[r["g"]].append(r["x"])
+    quartiles = quantiles(rows, numbers, 4)
 
     def condition(trait: str):
         code = F.col(trait).cast("string") if trait not in quartiles else sum(
