@@ -377,3 +377,21 @@ def test_neighbours_among_many_copies(spark):
     assert len(found) == 120
     for query, near in found.items():
         assert near == [i for i in range(0, 44, 2) if i != query][:20]
+
+
+def test_neighbours_of_unlike_queries(spark):
+    # Made up for the test: tight groups, every twentieth row far from all of them, and a few very long vectors.
+    rng = np.random.default_rng(12)
+    x = 3 * rng.normal(size=(40, 24))[rng.integers(0, 40, 6000)] + 0.1 * rng.normal(size=(6000, 24))
+    x[::20] = rng.normal(size=(300, 24))
+    x[7:6000:400] *= 30
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+    found = defaultdict(set)
+    for r in rows(vectors.nearest_neighbours(df, df.where("vec_id % 20 = 0"), sample_rows=1000, leaf_rows=20)):
+        found[r["query_id"]].add(r["vec_id"])
+    hits = 0
+    for q in range(0, 6000, 20):
+        score = x @ x[q]
+        score[q] = -np.inf
+        hits += len(found[q] & set(np.argsort(-score)[:20].tolist()))
+    assert hits / (300 * 20) >= 0.9
