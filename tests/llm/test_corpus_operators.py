@@ -326,6 +326,23 @@ def test_class_model_scores(docs, frequent):
     assert model.n_tokens == total
 
 
+def test_neighbours_of_each_word_are_summed_in_a_row_of_their_own(spark):
+    rng, of, total = np.random.default_rng(6), np.r_[np.arange(3000) % 4, 5, 6], 7
+    texts = [np.r_[rng.integers(0, 3001, 400), 3001].astype(np.int32) for _ in range(30)]
+    lines = spark.createDataFrame([(bytearray(t.tobytes()),) for t in texts], "line binary").repartition(5)
+    around, between = class_lm.neighbour_counts(lines, of, total)
+    after, before = np.zeros((3002, total), int), np.zeros((3002, total), int)
+    for t in texts:
+        line = np.r_[3001, t]
+        np.add.at(after, (line[:-1], of[line[1:]]), 1)
+        np.add.at(before, (line[1:], of[line[:-1]]), 1)
+    met = rows(around)
+    assert sorted(r["word"] for r in met) == np.flatnonzero(after[:3000].any(axis=1)).tolist()
+    for r in met:
+        assert np.frombuffer(r["counts"], np.int64).tolist() == [*after[r["word"]], *before[r["word"]]]
+    assert between.tolist() == [after[of == c].sum(axis=0).tolist() for c in range(total)]
+
+
 def test_exchange_stops_where_no_single_move_helps():
     pairs = np.random.default_rng(11).poisson(3, (16, 16)).astype(float)
 
