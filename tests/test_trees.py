@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from valuecast.operators import trees as tr
 from valuecast.operators.boosting import BoostParams, fit_boosted_trees
 from valuecast.operators.models import FittedModel
-from valuecast.operators.trees import Ensemble, Tree, score, shap_values
+from valuecast.operators.trees import Ensemble, Tree, distinct_ways, score, shap_values
 
 
 def stump(feature, threshold, low, high, low_cover, high_cover, missing_left=True):
@@ -186,3 +186,11 @@ def test_partitioned_fit_matches_single_partition(toy, monkeypatch):
     assert [t.threshold for t in one.trees] == [t.threshold for t in many.trees]
     for a, b in zip(one.trees, many.trees):
         assert all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a.value, b.value))
+
+
+def test_rows_that_go_the_same_way_at_every_split_are_grouped():
+    rng = np.random.default_rng(3)
+    left = (rng.random((40, 70)) < 0.5)[rng.integers(0, 40, 500)]
+    first, group = distinct_ways(left)
+    assert len(first) == len(np.unique(left, axis=0)) and (left[first][group] == left).all()
+    assert [len(x) for x in distinct_ways(np.zeros((3, 0), bool))] == [1, 3] and len(distinct_ways(left[:0])[0]) == 0
