@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from valuecast.operators.encoders import FeatureEncoder, fit_ranges, scaled
-from valuecast.operators.features import customer_feature_rows
+from valuecast.operators.features import customer_feature_rows, pair_customer_behavior
+from valuecast.sources.tables import read_table
 
 CUSTOMERS = ("customer_id long, age long, gender string, state string, annual_income double, loyalty_tier string, "
              "tenure_months long, signup_date date, updated_at timestamp_ntz")
@@ -55,3 +56,11 @@ def test_encoder_unseen_and_null_categories_are_all_zero(spark):
     assert model.state()["categories"] == {"g": ["a", "b"]}
     out = model.transform(spark.createDataFrame([("a",), ("z",), (None,)], "g string"))
     assert [(r.g__cat0, r.g__cat1) for r in out.collect()] == [(1.0, 0.0), (0.0, 0.0), (0.0, 0.0)]
+
+
+def test_pairs_with_customers_never_pass_through_the_driver(spark, sf001, capsys):
+    pairs = pair_customer_behavior(read_table(spark, sf001, "customers"), read_table(spark, sf001, "purchase_behavior"))
+    assert pairs.count() > 0
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
