@@ -68,7 +68,7 @@ class FeatureRefresh:
         self.buckets = max(1, min(MAX_BUCKETS, -(-n // CUSTOMERS_PER_BUCKET)))
         empty = self.spark.createDataFrame([], ", ".join(
             f"{c} {t.simpleString()}" for c, t in SCHEMAS["purchase_behavior"].items() if c in BEHAVIOR_COLUMNS))
-        rows = customer_feature_rows(self.customers, empty).select(*FEATURE_VIEW_COLUMNS)
+        rows = customer_feature_rows(self.customers, F.broadcast(empty)).select(*FEATURE_VIEW_COLUMNS)
         (rows.withColumn("bucket", bucket_of(buckets=self.buckets))
          .write.mode("overwrite").partitionBy("bucket").parquet(self.placeholders))
         self.spark.createDataFrame([(self.buckets,)], "buckets int").write.parquet(self.meta)
@@ -86,7 +86,7 @@ class FeatureRefresh:
         if not buckets:
             return
         current = spark.read.parquet(self.placeholders).where(F.col("bucket").isin(buckets) & F.col("customer_id").isNotNull())
-        kept = current.join(touched.select("customer_id"), "customer_id", "left_anti")
+        kept = current.join(touched.select("customer_id").hint("merge"), "customer_id", "left_anti")
         # A row without a customer stands for each touched bucket, so that one left empty is overwritten too.
         kept = kept.unionByName(touched.select("bucket").distinct(), allowMissingColumns=True).checkpoint(eager=True)
         (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
