@@ -9,7 +9,7 @@ from tests.oracle import assert_same, duckdb_result
 from valuecast.plans.monitoring import MODEL_MONITORING_RUN_SQL, MONITOR_SEGMENTS_SQL, MONITOR_WINDOW_STATS_SQL
 from valuecast.sources.tables import read_table
 from valuecast.sources.workspace import Workspace
-from valuecast.streaming.hourly_monitor import hourly_monitor_refresh
+from valuecast.streaming.hourly_monitor import KEPT, HourlyMonitor, hourly_monitor_refresh
 from valuecast.streaming.monitor_stream import prediction_log_stream
 
 
@@ -38,6 +38,13 @@ def test_any_slicing_gives_the_one_pass_result(spark, request, scratch_dir, fold
     assert ws.read("hourly_monitor_drift").select("feature").distinct().count() == 7
 
 
+def test_a_refresh_carries_only_what_the_monitor_reads(spark, sf001, scratch_dir):
+    log = read_table(spark, sf001, "prediction_log")
+    monitor = HourlyMonitor(spark, Workspace(spark, scratch_dir))
+    monitor.refresh(log, 0)
+    assert set(spark.read.parquet(f"{monitor.root}/baseline/refresh=0").columns) == set(KEPT) < {*log.columns, "day"}
+
+
 def test_replaced_tables_leave_earlier_results_readable(spark, scratch_dir):
     ws = Workspace(spark, scratch_dir)
     first = ws.overwrite(spark.range(3), "numbers")

@@ -25,6 +25,8 @@ from valuecast.streaming.monitor_stream import REFRESH_INTERVAL
 
 Y, P = "monthly_customer_value", "prediction"
 NUMBERS, TEXTS = m.NUMERIC_DRIFT_FEATURES, m.CATEGORICAL_DRIFT_FEATURES
+# All that the monitor reads of the log.
+KEPT = list(dict.fromkeys(["prediction_id", "day", "customer_id", "behavior_updated_at", "gender", Y, P, *NUMBERS, *TEXTS]))
 SUMS = ["row_count", "n_pairs", "absolute", "relative", "squared", "y", "yy"]
 
 
@@ -86,15 +88,14 @@ class HourlyMonitor:
 
     def refresh(self, arrived: DataFrame, number: int) -> None:
         """Take in the rows that arrived since the refresh before."""
-        day = F.to_date("scored_at")
-        rows = m.model_rows(arrived, self.model_name).withColumn("day", day)
-        rows = written(rows)
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
-        known = self._before("ids", number)
+        log = m.model_log(arrived, self.model_name).withColumn("day", F.to_date("scored_at")).select(*KEPT)
+        rows, known = m.once_per_id(log), self._before("ids", number)
         if known is not None:
-            rows = written(rows.join(known.where(F.col("day").isin(days)).select("prediction_id"), "prediction_id", "left_anti"))
-        # A later refresh reads only the days that it holds.
-        rows.select("prediction_id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/ids/refresh={number}")
+            days = [r["day"] for r in log.select("day").distinct().collect()]
+            rows = rows.join(known.where(F.col("day").isin(days)).select("prediction_id"), "prediction_id", "left_anti")
+        rows = written(rows)
+        # A later refresh reads only the days that it holds. Each day goes to few tasks, or every task would write a file per day.
+        rows.select("prediction_id", "day").hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/ids/refresh={number}")
 
         earlier = self._before("baseline", number)
         first = (rows if earlier is None else earlier).agg(F.min("day")).first()[0]
