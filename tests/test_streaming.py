@@ -53,6 +53,16 @@ def test_monitor_stream_counts_copies_once_across_restarts(spark, odd, scratch_d
     assert_same(out, duckdb_result(odd, ms.MONITOR_STREAM_SQL), rel=1e-7)
 
 
+def test_many_landed_files_take_few_micro_batches(spark, sf001, scratch_dir):
+    ws = Workspace(spark, os.path.join(scratch_dir, "ws"))
+    landing = os.path.join(scratch_dir, "landing")
+    spark.read.parquet(os.path.join(sf001, "prediction_log.parquet")).repartition(20).write.parquet(landing)
+    out = ms.run_monitor(spark, ws, ms.prediction_log_stream(spark, landing), state_partitions=2)
+    finished = [name for name in os.listdir(ws.path("_streams", "monitor", "commits")) if name.isdigit()]
+    assert 2 <= len(finished) <= 6
+    assert_same(out, duckdb_result(sf001, ms.MONITOR_STREAM_SQL), rel=1e-7)
+
+
 def test_scheduled_scoring_waits_for_a_live_version(spark, sf001, scratch_dir):
     from valuecast.operators.boosting import BoostParams
     from valuecast.operators.models import register_version

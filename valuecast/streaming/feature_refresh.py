@@ -35,6 +35,7 @@ from valuecast.operators.features import (
 from valuecast.plans.features import FEATURE_VIEW_COLUMNS
 from valuecast.sources.tables import SCHEMAS
 from valuecast.sources.workspace import Workspace
+from valuecast.streaming.arrivals import arriving_rows
 
 # Customers per bucket of the placeholder table, and the most buckets it may have.
 CUSTOMERS_PER_BUCKET = 200_000
@@ -150,10 +151,9 @@ def start_refresh(spark: SparkSession, ws: Workspace, customers: DataFrame, beha
             .option("checkpointLocation", job.checkpoint).trigger(processingTime=interval).start())
 
 
-def behavior_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def behavior_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Behaviour snapshot files landing in a folder, read as a stream of micro-batches."""
-    schema = ", ".join(f"{c} {t.simpleString()}" for c, t in SCHEMAS["purchase_behavior"].items())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    return arriving_rows(spark, landing_dir, "purchase_behavior", files_per_batch)
 
 
 def feature_refresh_stream(spark: SparkSession, tables_dir: str, landing_dir: str) -> DataFrame:
